@@ -352,9 +352,9 @@ def snapshot_backfill(spark: SparkSession, tables_dir: str, start=None, end=None
 def snapshot_stream_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the landed snapshots into a daily star; returns the final animal dimension."""
     star = seeded_daily_star(spark, tables_dir, "stream")
-    run_snapshot_stream(
-        spark, table_path(tables_dir, SNAPSHOTS), star, star.store.root + "/_stream_checkpoint"
-    )
+    # A file stream watches a folder or a glob; the bracket matches the one table file.
+    source = f"{tables_dir.rstrip('/')}/{SNAPSHOTS[:-1]}[{SNAPSHOTS[-1]}].parquet"
+    run_snapshot_stream(spark, source, star, star.store.root + "/_stream_checkpoint")
     return star.table("dim_animals")
 
 

@@ -79,14 +79,15 @@ FACT_COLUMNS = [
 ANIMAL_COLUMNS = ["animal_id", "name", "dob", "breed", "color"]
 DATE_COLUMNS = ["date_id", "date", "year", "month", "day"]
 
-# Fact constraints: (reason, test that is true for a line breaking it).
-FACT_RULES = [
-    ("animal_id is null", F.col("animal_id").isNull()),
-    ("animal_id longer than 7", F.length("animal_id") > ANIMAL_ID_WIDTH),
-    ("date_id is null", F.col("date_id").isNull()),
-    ("time is null", F.col("time").isNull()),
-    ("outcome_type_id is null", F.col("outcome_type_id").isNull()),
-]
+def fact_rules() -> list[tuple[str, Column]]:
+    """Fact constraints: (reason, test that is true for a line breaking it)."""
+    return [
+        ("animal_id is null", F.col("animal_id").isNull()),
+        ("animal_id longer than 7", F.length("animal_id") > ANIMAL_ID_WIDTH),
+        ("date_id is null", F.col("date_id").isNull()),
+        ("time is null", F.col("time").isNull()),
+        ("outcome_type_id is null", F.col("outcome_type_id").isNull()),
+    ]
 
 
 def prepare_outcomes(rows: DataFrame) -> DataFrame:
@@ -188,14 +189,14 @@ def fact_rows(prep: DataFrame, dim_type: DataFrame, dim_sex: DataFrame) -> DataF
 
 def fact_violations(fact: DataFrame) -> DataFrame:
     """Lines breaking a fact constraint, with every reason that applies."""
-    reasons = F.concat_ws("; ", *[F.when(test, F.lit(reason)) for reason, test in FACT_RULES])
-    broken = reduce(lambda a, b: a | b, [F.coalesce(test, F.lit(False)) for _, test in FACT_RULES])
+    reasons = F.concat_ws("; ", *[F.when(test, F.lit(reason)) for reason, test in fact_rules()])
+    broken = reduce(lambda a, b: a | b, [F.coalesce(test, F.lit(False)) for _, test in fact_rules()])
     keep = ["ds"] if "ds" in fact.columns else []
     return fact.where(broken).select(*keep, "seq", reasons.alias("reason"))
 
 
 def valid_fact(fact: DataFrame) -> DataFrame:
-    ok = reduce(lambda a, b: a & b, [~F.coalesce(test, F.lit(False)) for _, test in FACT_RULES])
+    ok = reduce(lambda a, b: a & b, [~F.coalesce(test, F.lit(False)) for _, test in fact_rules()])
     return fact.where(ok)
 
 

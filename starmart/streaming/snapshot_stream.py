@@ -28,8 +28,8 @@ def snapshot_stream_load(
 ) -> None:
     """Process every snapshot file available under ``source`` and stop.
 
-    ``source`` is a Parquet file or folder of snapshot lines with ``ds`` and
-    ``seq``. Runs with ``availableNow`` so a scheduler can start it daily; run
+    ``source`` is a folder (or glob) of Parquet snapshot files with ``ds`` and
+    ``seq`` columns. Runs with ``availableNow`` so a scheduler can start it daily; run
     it continuously by calling it in a loop or switching the trigger.
     """
     schema = spark.read.parquet(source).schema
