@@ -102,13 +102,18 @@ def parse_date(c: Column | str) -> Column:
 def date_key(ts: Column | str) -> Column:
     """Day key ``yyyyMMdd`` of a timestamp; null with the timestamp."""
     ts = _col(ts)
-    return F.format_string("%04d%02d%02d", F.year(ts), F.month(ts), F.dayofmonth(ts))
+    # format_string prints null arguments as text, so guard the null case.
+    return F.when(
+        ts.isNotNull(), F.format_string("%04d%02d%02d", F.year(ts), F.month(ts), F.dayofmonth(ts))
+    )
 
 
 def time_of_day(ts: Column | str) -> Column:
     """Clock time ``HH:mm:ss`` (24-hour) of a timestamp; null with the timestamp."""
     ts = _col(ts)
-    return F.format_string("%02d:%02d:%02d", F.hour(ts), F.minute(ts), F.second(ts))
+    return F.when(
+        ts.isNotNull(), F.format_string("%02d:%02d:%02d", F.hour(ts), F.minute(ts), F.second(ts))
+    )
 
 
 def date_parts(ts: Column | str) -> dict[str, Column]:

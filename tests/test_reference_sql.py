@@ -18,7 +18,7 @@ ORDERED = {"cumulative_outcomes", "cumulative_outcomes_partial", "daily_cumulati
 
 
 @pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
-@pytest.mark.parametrize("scale", ["sf0.001"])
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_job_matches_reference_sql(spark, data_root, name, scale):
     tables_dir = os.path.join(data_root, scale)
     job = JOB_BY_NAME.get(name) or getattr(jobs, name)
