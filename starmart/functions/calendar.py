@@ -25,46 +25,31 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _field(c: Column, pattern: str, i: int) -> Column:
-    # try_cast: an unmatched pattern extracts "", and common subexpressions may
-    # be evaluated ahead of the guarding condition.
-    return F.regexp_extract(c, pattern, i).try_cast("int")
+def _num(c: Column, pos: int, length: int) -> Column:
+    # The layouts are fixed-width once the pattern matched, so fields are cut by
+    # position (much cheaper than one regex extraction per field). try_cast:
+    # common subexpressions may be evaluated before the guarding condition.
+    return F.substring(c, pos, length).try_cast("int")
 
 
 def _us_timestamp(c: Column) -> Column:
-    h12 = _field(c, US_DATETIME, 4)
-    pm = F.regexp_extract(c, US_DATETIME, 7) == F.lit("PM")
-    h24 = F.pmod(h12, F.lit(12)) + F.when(pm, F.lit(12)).otherwise(F.lit(0))
-    sec = _field(c, US_DATETIME, 6)
+    h12 = _num(c, 12, 2)
+    sec = _num(c, 18, 2)
+    h24 = F.pmod(h12, F.lit(12)) + F.when(F.substring(c, 21, 2) == F.lit("PM"), 12).otherwise(0)
     ok = c.rlike(US_DATETIME) & h12.between(1, 12) & (sec < 60)
     return F.when(
         ok,
-        F.try_make_timestamp_ntz(
-            _field(c, US_DATETIME, 3),
-            _field(c, US_DATETIME, 1),
-            _field(c, US_DATETIME, 2),
-            h24,
-            _field(c, US_DATETIME, 5),
-            sec,
-        ),
+        F.try_make_timestamp_ntz(_num(c, 7, 4), _num(c, 1, 2), _num(c, 4, 2), h24, _num(c, 15, 2), sec),
     )
 
 
 def _iso_timestamp(c: Column) -> Column:
-    whole = _field(c, ISO_DATETIME, 6)
-    secs = F.concat(
-        F.regexp_extract(c, ISO_DATETIME, 6), F.regexp_extract(c, ISO_DATETIME, 7)
-    ).try_cast("decimal(16,6)")
-    ok = c.rlike(ISO_DATETIME) & (whole < 60)
+    secs = F.substring(c, 18, 9).try_cast("decimal(16,6)")
+    ok = c.rlike(ISO_DATETIME) & (_num(c, 18, 2) < 60)
     return F.when(
         ok,
         F.try_make_timestamp_ntz(
-            _field(c, ISO_DATETIME, 1),
-            _field(c, ISO_DATETIME, 2),
-            _field(c, ISO_DATETIME, 3),
-            _field(c, ISO_DATETIME, 4),
-            _field(c, ISO_DATETIME, 5),
-            secs,
+            _num(c, 1, 4), _num(c, 6, 2), _num(c, 9, 2), _num(c, 12, 2), _num(c, 15, 2), secs
         ),
     )
 
@@ -82,19 +67,14 @@ def parse_timestamp(c: Column | str) -> Column:
 def parse_date(c: Column | str) -> Column:
     """Date text -> date. Accepts ``MM/dd/yyyy`` and ISO ``yyyy-MM-dd[THH:mm:ss[.f]]``."""
     c = _col(c)
+    zero = F.lit(0)
     us = F.when(
         c.rlike(US_DATE),
-        F.try_make_timestamp_ntz(
-            _field(c, US_DATE, 3), _field(c, US_DATE, 1), _field(c, US_DATE, 2),
-            F.lit(0), F.lit(0), F.lit(0),
-        ),
+        F.try_make_timestamp_ntz(_num(c, 7, 4), _num(c, 1, 2), _num(c, 4, 2), zero, zero, zero),
     )
     iso = F.when(
         c.rlike(ISO_DATE),
-        F.try_make_timestamp_ntz(
-            _field(c, ISO_DATE, 1), _field(c, ISO_DATE, 2), _field(c, ISO_DATE, 3),
-            F.lit(0), F.lit(0), F.lit(0),
-        ),
+        F.try_make_timestamp_ntz(_num(c, 1, 4), _num(c, 6, 2), _num(c, 9, 2), zero, zero, zero),
     )
     return F.to_date(F.coalesce(us, iso))
 

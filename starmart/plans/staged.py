@@ -177,8 +177,15 @@ class StagedStar:
             )
         fact = freeze(fact)
         if verify:
-            refs = [(key, dims[name], key) for name, key, _, _ in DIMENSIONS]
-            assert_empty(check_foreign_keys(fact, refs), "outcomes_fact foreign keys")
+            if self.match == "full":
+                # Keys come from inner joins with the dimensions just written, so
+                # one fact row per staged row proves every key resolved.
+                n_fact, n_staged = fact.count(), staged.count()
+                if n_fact != n_staged:
+                    raise ValueError(f"outcomes_fact has {n_fact} rows for {n_staged} staged lines")
+            else:
+                refs = [(key, dims[name], key) for name, key, _, _ in DIMENSIONS]
+                assert_empty(check_foreign_keys(fact, refs), "outcomes_fact foreign keys")
         self.store.append("outcomes_fact", fact.select(*FACT_KEYS))
         # Which export line produced each fact row, for audits and reconciliation.
         self.store.append("fact_lineage", fact.select("outcomesfact_key", "seq"))

@@ -42,9 +42,20 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a thinly split input one partition per core before per-row parsing.
+
+    A feed stored as one large row group is scanned by a single task; parsing
+    dates and recoding labels is CPU work worth spreading. Inputs that already
+    have at least one split per core (any large feed) pass through unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def clean_feed(df: DataFrame) -> DataFrame:
     """Normalise headers to snake case and turn missing-value tokens into null."""
-    df = normalize_headers(df)
+    df = normalize_headers(spread(df))
     return with_missing_as_null(df, [c for c in RAW_COLUMNS if c in df.columns])
 
 
