@@ -354,6 +354,55 @@ AND NOT EXISTS (
   AND {' AND '.join(f'p.{c} IS NOT DISTINCT FROM s.{c}' for c in RAW_COLUMNS)}
 )"""
 
+CHECK_PRIMARY_KEY_SQL = f"""WITH {_prepared('ds = ' + _LATEST)}, animals AS (
+  SELECT DISTINCT animal_id, name, dob, breed, color FROM prepared
+)
+SELECT 'dim_animals' AS table_name, animal_id AS key_value, count(*)::BIGINT AS row_count
+FROM animals GROUP BY animal_id HAVING animal_id IS NULL OR count(*) > 1"""
+
+CHECK_FOREIGN_KEYS_SQL = f"""WITH {_prepared('ds = ' + _LATEST)}
+SELECT 'animal_id' AS fk_column, animal_id AS key_value, count(*)::BIGINT AS row_count
+FROM prepared WHERE animal_id IS NOT NULL AND length(animal_id) > 7
+  AND animal_id NOT IN (SELECT animal_id FROM stored_animals)
+GROUP BY animal_id"""
+
+OUT_OF_ORDER_SNAPSHOT_LOAD_SQL = DAILY_STAR_LOAD_SQL
+
+SNAPSHOT_BACKFILL_SQL = f"""WITH {_prepared('true')}, fresh AS (
+  SELECT animal_type, min((ds, seq)) AS first_line FROM prepared p
+  WHERE NOT EXISTS (SELECT 1 FROM stored_types s WHERE s.animal_type IS NOT DISTINCT FROM p.animal_type)
+  GROUP BY animal_type
+)
+SELECT type_id, animal_type FROM stored_types
+UNION ALL
+SELECT CAST((SELECT coalesce(max(type_id), 0) FROM stored_types)
+  + row_number() OVER (ORDER BY first_line) AS INTEGER), animal_type FROM fresh"""
+
+SNAPSHOT_STREAM_LOAD_SQL = f"""WITH {_prepared('true')}, firsts AS (
+  SELECT animal_id, arg_min(struct_pack(name := name, dob := dob, breed := breed, color := color), (ds, seq)) AS v
+  FROM prepared WHERE animal_id IS NOT NULL AND length(animal_id) <= 7 GROUP BY animal_id
+)
+SELECT animal_id, name, dob, breed, color FROM stored_animals
+UNION ALL
+SELECT animal_id, v.name, v.dob, v.breed, v.color FROM firsts
+WHERE animal_id NOT IN (SELECT animal_id FROM stored_animals)"""
+
+INITIAL_HISTORY_LOAD_SQL = f"""WITH clean AS ({_cleaned('outcome_export')}), firsts AS (
+  SELECT animal_id, arg_min(struct_pack(name := replace(name, '*', ''), dob := {_DOB}, breed := breed,
+    color := color), seq) AS v
+  FROM clean WHERE animal_id IS NOT NULL AND length(animal_id) <= 7 GROUP BY animal_id
+)
+SELECT animal_id, v.name, v.dob, v.breed, v.color FROM firsts"""
+
+REFERENCE_DIM_SEX_SQL = f"""WITH {_prepared('ds = ' + _LATEST)},
+sexes AS (SELECT row_number() OVER (ORDER BY min(seq)) AS i, sex FROM prepared GROUP BY sex),
+sterils AS (SELECT row_number() OVER (ORDER BY min(seq)) AS i, sterilization FROM prepared GROUP BY sterilization)
+SELECT CAST(i AS INTEGER) AS sex_id, sex, sterilization FROM sexes JOIN sterils USING (i)"""
+
+LANDED_CSV_INGEST_SQL = f"""WITH clean AS ({_cleaned('outcome_snapshots', 'ds, ')})
+SELECT ds, row_number() OVER (PARTITION BY ds ORDER BY seq) AS line_no, {', '.join(RAW_COLUMNS)}
+FROM clean"""
+
 # Query name -> SQL, for the queries whose result the SQL states exactly.
 REFERENCE_SQL = {
     "stage_outcomes": STAGE_OUTCOMES_SQL,
@@ -393,4 +442,11 @@ REFERENCE_SQL = {
     "daily_cumulative_outcomes": DAILY_CUMULATIVE_OUTCOMES_SQL,
     "conflicting_animal_versions": CONFLICTING_ANIMAL_VERSIONS_SQL,
     "snapshot_delta": SNAPSHOT_DELTA_SQL,
+    "check_primary_key": CHECK_PRIMARY_KEY_SQL,
+    "check_foreign_keys": CHECK_FOREIGN_KEYS_SQL,
+    "out_of_order_snapshot_load": OUT_OF_ORDER_SNAPSHOT_LOAD_SQL,
+    "snapshot_backfill": SNAPSHOT_BACKFILL_SQL,
+    "snapshot_stream_load": SNAPSHOT_STREAM_LOAD_SQL,
+    "initial_history_load": INITIAL_HISTORY_LOAD_SQL,
+    "reference_dim_sex": REFERENCE_DIM_SEX_SQL,
 }
