@@ -48,7 +48,7 @@ from starmart.operators.star import key_lookup, new_keys, new_members
 from starmart.schemas import ANIMAL_ID_WIDTH, OUTCOME_CODES
 from starmart.sources.feeds import clean_feed
 from starmart.sources.warehouse import TableStore
-from starmart.session import freeze
+from starmart.session import freeze, run_concurrently
 
 PREPARED_COLUMNS = [
     "seq",
@@ -276,12 +276,16 @@ class DailyStar:
         one_day = len(days) == 1
 
         # Types and sex pairs first: the fact looks its ids up in the merged tables.
-        for name, cols, key in (
-            ("dim_type", ["animal_type"], "type_id"),
-            ("dim_sex", ["sex", "sterilization"], "sex_id"),
-        ):
+        def merge_labels(name: str, cols: list[str], key: str) -> None:
             stored = self.store.read(name)
             self.store.append(name, new_numbered_members(prep, stored, cols, key))
+
+        run_concurrently(
+            {
+                "dim_type": lambda: merge_labels("dim_type", ["animal_type"], "type_id"),
+                "dim_sex": lambda: merge_labels("dim_sex", ["sex", "sterilization"], "sex_id"),
+            }
+        )
         dim_type, dim_sex = self.store.read("dim_type"), self.store.read("dim_sex")
 
         fact = freeze(fact_rows(prep, dim_type, dim_sex))
@@ -292,28 +296,37 @@ class DailyStar:
             "dim_sex": handoff_dim_sex(prep),
             "fct_outcomes": fact,
         }
-        for name, df in handoffs.items():
+
+        def write_handoff(name: str, df: DataFrame) -> None:
             if one_day:
                 self.store.write_handoff(name, df.drop("ds"), days[0])
             else:
                 self.store.write_handoffs(name, df)
-        # The outcome code table is the same fixed 11 rows for every run date.
-        for day in days:
-            self.store.write_handoff("dim_outcome_types", outcome_codes(self.spark), day)
 
-        self.store.append("dim_animals", new_animals(prep, self.store.read("dim_animals")))
+        def write_codes() -> None:
+            # The outcome code table is the same fixed 11 rows for every run date.
+            for day in days:
+                self.store.write_handoff("dim_outcome_types", outcome_codes(self.spark), day)
+
         day_rows = handoff_dim_dates(prep.drop("ds")).select(*DATE_COLUMNS)
-        self.store.append("dim_dates", new_keys(day_rows, self.store.read("dim_dates"), "date_id"))
-        self.store.append(
-            "dim_outcome_types",
-            new_keys(outcome_codes(self.spark), self.store.read("dim_outcome_types"), "outcome_type_id"),
+        stored_animals = self.store.read("dim_animals")
+        stored_days = self.store.read("dim_dates")
+        stored_codes = self.store.read("dim_outcome_types")
+        # Hand-offs and the three remaining merges are independent jobs.
+        tasks = {f"handoff {n}": (lambda n=n, df=df: write_handoff(n, df)) for n, df in handoffs.items()}
+        tasks["handoff dim_outcome_types"] = write_codes
+        tasks["handoff quarantine"] = lambda: write_handoff("quarantine", fact_violations(fact))
+        new_rows = {
+            "dim_animals": lambda: new_animals(prep, stored_animals),
+            "dim_dates": lambda: new_keys(day_rows, stored_days, "date_id"),
+            "dim_outcome_types": lambda: new_keys(outcome_codes(self.spark), stored_codes, "outcome_type_id"),
+        }
+        # New rows are materialised before they are appended to the table they were
+        # compared with, so no job reads a folder while another writes it.
+        tasks.update(
+            {f"merge {n}": (lambda n=n, make=make: self.store.append(n, freeze(make()))) for n, make in new_rows.items()}
         )
-
-        bad = fact_violations(fact)
-        if one_day:
-            self.store.write_handoff("quarantine", bad.drop("ds"), days[0])
-        else:
-            self.store.write_handoffs("quarantine", bad)
+        run_concurrently(tasks)
 
         # Day by day, a date replaces the fact unless a newer date's fact is stored.
         current, log = self.fact_date(), []

@@ -26,7 +26,7 @@ from starmart.operators.keys import dense_keys, maybe_broadcast
 from starmart.operators.star import key_lookup, new_members
 from starmart.sources.feeds import clean_feed
 from starmart.sources.warehouse import TableStore
-from starmart.session import freeze
+from starmart.session import freeze, run_concurrently
 
 STAGED_COLUMNS = [
     "animal_id",
@@ -159,14 +159,20 @@ class StagedStar:
         staged, _ = dense_keys(stage_outcomes(raw), "outcomesfact_key", start=fact_start)
         self.store.append("outcomes", staged.select(*STAGED_COLUMNS))
 
-        dims = {}
-        for name, key, cols, _ in DIMENSIONS:
+        def add_members(name: str, key: str, cols: list[str]) -> int:
             stored = self.store.read(name) if self.store.exists(name) else None
             start = self.store.max_value(name, key) if stored is not None else 0
-            new, _ = build_dimension(staged, cols, key, stored, start)
+            new, n_new = build_dimension(staged, cols, key, stored, start)
             self.store.append(name, new.select(key, *cols))
-            dims[name] = self.store.read(name)
-            self.sizes[name] = self.store.count(name)
+            return (self.store.count(name) if stored is not None else 0) + n_new
+
+        # The five dimensions are independent: build them as concurrent jobs.
+        self.sizes.update(
+            run_concurrently(
+                {name: (lambda n=name, k=key, c=cols: add_members(n, k, c)) for name, key, cols, _ in DIMENSIONS}
+            )
+        )
+        dims = {name: self.store.read(name) for name, *_ in DIMENSIONS}
 
         if self.match == "full":
             fact = full_fact(staged, dims, self.sizes).select("seq", *FACT_KEYS)

@@ -55,3 +55,19 @@ def freeze(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def run_concurrently(tasks: dict) -> dict:
+    """Run independent Spark actions (name -> callable) as concurrent jobs.
+
+    Independent writes or aggregations then share the cluster instead of
+    queueing behind each other. Returns name -> result; re-raises the first
+    failure after all tasks finish.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    if not tasks:
+        return {}
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}

@@ -45,14 +45,13 @@ class TableStore:
     def read(self, name: str) -> DataFrame:
         """Read a table; a table never written reads as empty with its declared schema."""
         schema = self._schema(name)
-        if not self.exists(name):
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        try:
+            return reader.parquet(self.path(name))
+        except AnalysisException:
             if schema is None:
-                raise ValueError(f"table {name} does not exist under {self.root}")
+                raise ValueError(f"table {name} does not exist under {self.root}") from None
             return self.spark.createDataFrame([], schema)
-        reader = self.spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.parquet(self.path(name))
 
     def _conform(self, name: str, df: DataFrame) -> DataFrame:
         schema = self._schema(name)
