@@ -30,7 +30,7 @@ from starmart.plans.daily import DailyStar
 from starmart.plans.staged import StagedStar
 from starmart.schemas import ANIMAL_ID_WIDTH, RAW_COLUMNS, WAREHOUSE_TABLES
 from starmart.session import new_run_dir
-from starmart.sources.feeds import clean_feed, read_table, snapshot_scan, table_path
+from starmart.sources.feeds import clean_feed, read_feed, read_table, snapshot_scan, table_path
 from starmart.sources.warehouse import TableStore, create_warehouse_tables as declare_tables
 from starmart.streaming.snapshot_stream import snapshot_stream_load as run_snapshot_stream
 
@@ -45,7 +45,7 @@ def _key(spark: SparkSession, *parts) -> tuple:
 
 
 def _export(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, EXPORT)
+    return read_feed(spark, table_path(tables_dir, EXPORT))
 
 
 # ------------------------------------------------------------ staged star
@@ -233,7 +233,7 @@ def approx_top_months(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, SNAPSHOTS)
+    return read_feed(spark, table_path(tables_dir, SNAPSHOTS))
 
 
 def _greatest_ds(spark: SparkSession, tables_dir: str) -> dt.date:

@@ -171,6 +171,19 @@ def outcome_codes(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(rows, "outcome_type_id int, outcome_type string")
 
 
+def outcome_codes_per_day(prep: DataFrame) -> DataFrame:
+    """The fixed outcome code table repeated for each run date of ``prep``."""
+    codes = F.array(
+        *[F.struct(F.lit(code).alias("outcome_type_id"), F.lit(label).alias("outcome_type"))
+          for label, code in OUTCOME_CODES.items()]
+    )
+    return (
+        prep.select("ds").distinct()
+        .select("ds", F.explode(codes).alias("code"))
+        .select("code.outcome_type_id", "code.outcome_type", "ds")
+    )
+
+
 def fact_rows(prep: DataFrame, dim_type: DataFrame, dim_sex: DataFrame) -> DataFrame:
     """One fact row per line: ids looked up by value in the merged dimensions.
 
@@ -305,8 +318,10 @@ class DailyStar:
 
         def write_codes() -> None:
             # The outcome code table is the same fixed 11 rows for every run date.
-            for day in days:
-                self.store.write_handoff("dim_outcome_types", outcome_codes(self.spark), day)
+            if one_day:
+                self.store.write_handoff("dim_outcome_types", outcome_codes(self.spark), days[0])
+            else:
+                self.store.write_handoffs("dim_outcome_types", outcome_codes_per_day(prep))
 
         day_rows = handoff_dim_dates(prep.drop("ds")).select(*DATE_COLUMNS)
         stored_animals = self.store.read("dim_animals")

@@ -42,12 +42,18 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def read_feed(spark: SparkSession, path: str) -> DataFrame:
+    """Read a raw feed (Parquet), spread over the cores for the parsing that follows."""
+    return spread(spark.read.parquet(path))
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Give a thinly split input one partition per core before per-row parsing.
+    """Give a thinly split scan one partition per core before per-row parsing.
 
     A feed stored as one large row group is scanned by a single task; parsing
-    dates and recoding labels is CPU work worth spreading. Inputs that already
+    dates and recoding labels is CPU work worth spreading. Scans that already
     have at least one split per core (any large feed) pass through unchanged.
+    Call it on a bare file scan: its split count is known without running it.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
@@ -55,7 +61,7 @@ def spread(df: DataFrame) -> DataFrame:
 
 def clean_feed(df: DataFrame) -> DataFrame:
     """Normalise headers to snake case and turn missing-value tokens into null."""
-    df = normalize_headers(spread(df))
+    df = normalize_headers(df)
     return with_missing_as_null(df, [c for c in RAW_COLUMNS if c in df.columns])
 
 
@@ -77,7 +83,7 @@ def snapshot_scan(
     reaches the Parquet scan (row groups or ``ds=`` folders are skipped). Every
     date in the range must have a snapshot; a missing one raises ``ValueError``.
     """
-    snaps = spark.read.parquet(path)
+    snaps = read_feed(spark, path)
     if start is None:
         bounds = snaps.agg(F.min("ds"), F.max("ds")).first()
         if bounds[0] is None:
@@ -157,6 +163,7 @@ __all__ = [
     "raw_schema",
     "read_csv",
     "read_export",
+    "read_feed",
     "read_landed_snapshots",
     "read_table",
     "snapshot_scan",

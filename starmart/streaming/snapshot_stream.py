@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.plans.daily import DailyStar
+from starmart.sources.feeds import read_feed
 
 
 def snapshot_stream_load(
@@ -37,7 +38,7 @@ def snapshot_stream_load(
     def load_batch(batch: DataFrame, epoch_id: int) -> None:
         days = sorted(r[0] for r in batch.select("ds").distinct().collect())
         if days:
-            rows = spark.read.parquet(source).where(F.col("ds").isin(days))
+            rows = read_feed(spark, source).where(F.col("ds").isin(days))
             star.load_snapshots(rows)
 
     reader = spark.readStream.schema(schema)
