@@ -368,6 +368,21 @@ def initial_history_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return star.table("dim_animals")
 
 
+def quarantined_lines(spark: SparkSession, tables_dir: str, ds=None) -> DataFrame:
+    """Lines of a run date the daily load refused, with every reason, for feed repair."""
+    star, ds = daily_run(spark, tables_dir, ds)
+    return star.store.read_handoff("quarantine", ds).select("seq", "reason")
+
+
+def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run date: lines served, lines whose event is over two days older, and the worst delay.
+
+    A snapshot serves an event on its day and the two following days, so an
+    older event arrived late and may change reports already published.
+    """
+    return daily.late_arrivals(clean_feed(_snapshots(spark, tables_dir)))
+
+
 def check_primary_key(spark: SparkSession, tables_dir: str, ds=None) -> DataFrame:
     """Null or repeated keys in the hand-off dimension tables of a run date."""
     star, ds = daily_run(spark, tables_dir, ds)

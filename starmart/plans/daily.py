@@ -372,6 +372,25 @@ class DailyStar:
         return check_foreign_keys(fact, refs)
 
 
+# ------------------------------------------------------------ feed health
+
+# Days a snapshot keeps serving an event after the day it happened.
+SERVED_DAYS_AFTER_EVENT = 2
+
+
+def late_arrivals(rows: DataFrame) -> DataFrame:
+    """Per run date: lines, late lines (event more than two days before ds) and the worst delay.
+
+    Lines whose event time does not parse count as lines but never as late.
+    """
+    delay = F.datediff(F.col("ds"), F.to_date(parse_timestamp("datetime")))
+    return rows.groupBy("ds").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count(F.when(delay > SERVED_DAYS_AFTER_EVENT, 1)).alias("late_lines"),
+        F.max(delay).alias("max_days_late"),
+    )
+
+
 # ------------------------------------------------------------ parity views
 
 

@@ -15,10 +15,11 @@ from starmart.functions.cleaning import word
 from starmart.sources.feeds import clean_feed
 
 # Relative standard deviation of the sketches. At 1% a 5% error is five
-# standard deviations; small groups are counted almost exactly by the sketch's
-# sparse mode. The top-months figure needs 3%, so it uses 0.5%.
+# standard deviations, and small groups are counted almost exactly (linear
+# counting). The top-months figure needs 3%; 0.7% keeps that above five
+# standard deviations while the per-group sketch stays small.
 ANIMALS_RSD = 0.01
-MONTHS_RSD = 0.005
+MONTHS_RSD = 0.007
 
 
 def approx_animals_per_type(raw: DataFrame, rsd: float = ANIMALS_RSD) -> DataFrame:

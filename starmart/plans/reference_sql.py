@@ -403,6 +403,22 @@ LANDED_CSV_INGEST_SQL = f"""WITH clean AS ({_cleaned('outcome_snapshots', 'ds, '
 SELECT ds, row_number() OVER (PARTITION BY ds ORDER BY seq) AS line_no, {', '.join(RAW_COLUMNS)}
 FROM clean"""
 
+QUARANTINED_LINES_SQL = BUILD_FCT_OUTCOMES_SQL + """
+SELECT seq, concat_ws('; ',
+  CASE WHEN animal_id IS NULL THEN 'animal_id is null' END,
+  CASE WHEN length(animal_id) > 7 THEN 'animal_id longer than 7' END,
+  CASE WHEN date_id IS NULL THEN 'date_id is null' END,
+  CASE WHEN time IS NULL THEN 'time is null' END,
+  CASE WHEN outcome_type_id IS NULL THEN 'outcome_type_id is null' END) AS reason
+FROM fct WHERE animal_id IS NULL OR length(animal_id) > 7 OR date_id IS NULL OR time IS NULL
+  OR outcome_type_id IS NULL"""
+
+LATE_ARRIVALS_SQL = f"""WITH clean AS ({_cleaned('outcome_snapshots', 'ds, ')}),
+d AS (SELECT ds, date_diff('day', CAST(({_TS}) AS DATE), ds) AS delay FROM clean)
+SELECT ds, count(*)::BIGINT AS lines, count(CASE WHEN delay > 2 THEN 1 END)::BIGINT AS late_lines,
+  CAST(max(delay) AS INTEGER) AS max_days_late
+FROM d GROUP BY ds"""
+
 # Query name -> SQL, for the queries whose result the SQL states exactly.
 REFERENCE_SQL = {
     "stage_outcomes": STAGE_OUTCOMES_SQL,
@@ -449,4 +465,6 @@ REFERENCE_SQL = {
     "snapshot_stream_load": SNAPSHOT_STREAM_LOAD_SQL,
     "initial_history_load": INITIAL_HISTORY_LOAD_SQL,
     "reference_dim_sex": REFERENCE_DIM_SEX_SQL,
+    "quarantined_lines": QUARANTINED_LINES_SQL,
+    "late_arrivals": LATE_ARRIVALS_SQL,
 }

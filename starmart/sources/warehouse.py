@@ -9,7 +9,7 @@ date's hand-off folder, so every step can be rerun.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -130,16 +130,22 @@ def deliver_to_database(
     store.read(fact).write.jdbc(url, fact, mode="overwrite", properties=dict(properties))
 
 
-def create_warehouse_tables(spark: SparkSession, database: str, location: str) -> list[str]:
+def create_warehouse_tables(
+    spark: SparkSession, database: str, location: str, recreate: Sequence[str] = ()
+) -> list[str]:
     """Declare the warehouse tables of both stars as Parquet tables in ``database``.
 
-    Key and required columns are recorded as table properties; the checks in
+    Tables are created if absent; those named in ``recreate`` are dropped and
+    declared again (their data folders are left as they are). Key and required
+    columns are recorded as table properties; the checks in
     ``starmart.operators.checks`` enforce them, since Parquet tables do not.
     Returns the table names.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
     names = []
     for name, cols in WAREHOUSE_TABLES.items():
+        if name in recreate:
+            spark.sql(f"DROP TABLE IF EXISTS {database}.{name}")
         body = ", ".join(
             f"`{c}` {t}{' NOT NULL' if required else ''}" for c, t, _, required in cols
         )

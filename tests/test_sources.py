@@ -29,13 +29,21 @@ def _odd_export(spark):
 def test_flat_clean_round_trip_is_exact(spark):
     raw = _odd_export(spark)
     back = flat.flat_clean_export(spark, raw, new_run_dir(spark, "flat") + "/out.csv")
-    expected = flat.flat_clean(raw).collect()
+    expected = flat.flat_clean(raw).select(*flat.FLAT_COLUMNS).collect()
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, expected), key=str)
     names = {r["name"] for r in back.collect()}
     assert '  Zoë, "the"\tgreat  ' in names
     assert back.columns[-3:] == ["month", "year", "sex"]
 
 
+def test_flat_clean_index_follows_arrival_order(spark):
+    back = flat.flat_clean_export(spark, export_lines(spark), new_run_dir(spark, "flat-index") + "/out.csv", index=True)
+    assert back.columns[0] == "index"
+    by_index = sorted((int(r["index"]), r["datetime"]) for r in back.collect())
+    assert [i for i, _ in by_index] == list(range(12))
+    assert by_index[0][1] == "01/05/2020 09:00:00 AM" and by_index[2][1] == "02/28/2021 12:30:00 AM"
+
+
 def _land(spark, df, root):
     (
         df.repartition("ds").sortWithinPartitions("ds", "seq").drop("seq")
