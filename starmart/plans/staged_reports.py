@@ -14,7 +14,7 @@ count with those multiplicities instead of emitting every pair.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.calendar import age_in_years
@@ -178,26 +178,108 @@ def _weighted_events(staged: DataFrame, date_dim: DataFrame, sex_dim: DataFrame,
     return weighted.withColumn("w", F.col("ne") * F.col("nd") * F.col("ns"))
 
 
+def _day_key(year, month, day):
+    return year * 10000 + month * 100 + day
+
+
+def _count_at_or_below(points: DataFrame, queries: DataFrame) -> DataFrame:
+    """For each (animal_id, key) query, the weight of points with the same id and key <= query key.
+
+    ``points`` holds (animal_id, key, n) with keys ``yyyyMMdd`` as integers;
+    ``queries`` holds distinct (animal_id, key). The count is the total of
+    earlier years (a running sum over one row per id and year) plus a running
+    sum inside the query's year (at most one row per day of that year for
+    points and for queries). No window ever holds more than a calendar's worth
+    of rows, however many lines one animal id has.
+    """
+    year = (F.col("key") / 10000).cast("int")
+    per_year = points.groupBy("animal_id", year.alias("y")).agg(F.sum("n").alias("n"))
+    asked_years = queries.select("animal_id", year.alias("y")).distinct()
+    # Query years sort before point years of the same year: only earlier years count.
+    by_year = per_year.select("animal_id", "y", "n", F.lit(1).alias("kind")).unionByName(
+        asked_years.select("animal_id", "y", F.lit(0).cast("long").alias("n"), F.lit(0).alias("kind"))
+    )
+    w_year = Window.partitionBy("animal_id").orderBy("y", "kind").rowsBetween(Window.unboundedPreceding, 0)
+    before = (
+        by_year.withColumn("before", F.sum("n").over(w_year))
+        .where(F.col("kind") == 0)
+        .select("animal_id", "y", "before")
+    )
+    # Points sort before a query with the same key: a point equal to the key counts.
+    in_year = points.select("animal_id", "key", "n", F.lit(0).alias("kind")).unionByName(
+        queries.select("animal_id", "key", F.lit(0).cast("long").alias("n"), F.lit(1).alias("kind"))
+    ).withColumn("y", year)
+    w_day = Window.partitionBy("animal_id", "y").orderBy("key", "kind").rowsBetween(Window.unboundedPreceding, 0)
+    within = (
+        in_year.withColumn("within", F.sum("n").over(w_day))
+        .where(F.col("kind") == 1)
+        .select("animal_id", "y", "key", "within")
+    )
+    return within.join(before, ["animal_id", "y"]).select(
+        "animal_id", "key", (F.col("before") + F.col("within")).alias("at_or_below")
+    )
+
+
 def adopted_cats_by_age_partial(
     staged: DataFrame, animal_dim: DataFrame, date_dim: DataFrame, sex_dim: DataFrame
 ) -> DataFrame:
     """Fanned-out fact rows of cat adoptions per age band of the matched variant.
 
-    The age depends on the event day and the variant's birth date only, so
-    events collapse to (id, day) weights and variants to (id, dob) counts
-    before they meet; the join's size is bounded by days x birth dates per id.
+    Each surviving cat adoption matches every variant of its id. Completed age
+    is at least k years exactly when the birth date key (yyyyMMdd) is at most
+    (event year - k, event month, event day), 29 February included, so the
+    bands only need, per event day, how many variants of the id were born on
+    or before two keys (ages >= 1 and >= 11). Those counts come from
+    ``_count_at_or_below``; events never meet the variants pairwise.
     """
     cats = staged.where((F.col("outcome_type") == "Adoption") & (F.col("animal_type") == "Cat"))
     weighted = _weighted_events(cats, date_dim, sex_dim, ["animal_id"])
-    day = F.to_date("ts").cast("timestamp_ntz").alias("ts")
-    per_day = weighted.groupBy("animal_id", day).agg(F.sum("w").alias("w"))
-    variants = animal_dim.where(F.col("animal_id").isNotNull()).groupBy("animal_id", "dob").agg(
-        F.count(F.lit(1)).alias("nv")
+    day = F.to_date("ts")
+    events = weighted.groupBy(
+        "animal_id",
+        _day_key(F.year(day) - 1, F.month(day), F.dayofmonth(day)).alias("k1"),
+        _day_key(F.year(day) - 11, F.month(day), F.dayofmonth(day)).alias("k11"),
+    ).agg(F.sum("w").alias("w"))
+
+    variants = animal_dim.where(F.col("animal_id").isNotNull())
+    per_id = variants.groupBy("animal_id").agg(
+        F.count(F.when(F.col("dob").isNotNull(), 1)).alias("born"),
+        F.count(F.when(F.col("dob").isNull(), 1)).alias("unborn"),
+    )
+    points = variants.where(F.col("dob").isNotNull()).groupBy(
+        "animal_id", _day_key(F.year("dob"), F.month("dob"), F.dayofmonth("dob")).alias("key")
+    ).agg(F.count(F.lit(1)).alias("n"))
+    queries = (
+        events.select("animal_id", F.col("k1").alias("key"))
+        .unionByName(events.select("animal_id", F.col("k11").alias("key")))
+        .distinct()
+    )
+    counts = _count_at_or_below(points, queries)
+    c1 = counts.withColumnsRenamed({"key": "k1", "at_or_below": "c1"})
+    c11 = counts.withColumnsRenamed({"key": "k11", "at_or_below": "c11"})
+    banded = (
+        events.join(per_id, "animal_id")
+        .join(c1, ["animal_id", "k1"])
+        .join(c11, ["animal_id", "k11"])
+        .select(
+            F.sum(F.col("w") * (F.col("born") - F.col("c1"))).alias(KITTEN),
+            F.sum(F.col("w") * (F.col("c1") - F.col("c11"))).alias(ADULT),
+            F.sum(F.col("w") * F.col("c11")).alias(SENIOR),
+            F.sum(F.col("w") * F.col("unborn")).alias("none"),
+        )
+    )
+    bands = F.explode(
+        F.array(
+            *[
+                F.struct(F.lit(label).alias("cat_age_group"), F.col(col).cast("long").alias("outcome_count"))
+                for label, col in ((KITTEN, KITTEN), (ADULT, ADULT), (SENIOR, SENIOR), (None, "none"))
+            ]
+        )
     )
     return (
-        per_day.join(variants, "animal_id")
-        .groupBy(age_band(age_in_years("dob", "ts")).alias("cat_age_group"))
-        .agg(F.sum(F.col("w") * F.col("nv")).cast("long").alias("outcome_count"))
+        banded.select(bands.alias("b"))
+        .select("b.cat_age_group", "b.outcome_count")
+        .where(F.col("outcome_count") > 0)
     )
 
 
