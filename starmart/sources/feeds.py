@@ -60,9 +60,15 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def clean_feed(df: DataFrame) -> DataFrame:
-    """Normalise headers to snake case and turn missing-value tokens into null."""
+    """Normalise headers, hold raw columns as text and turn missing-value tokens into null.
+
+    Raw feed columns are declared all-text; a column a writer stored with
+    another type (for example one that was entirely empty) is read as text.
+    """
     df = normalize_headers(df)
-    return with_missing_as_null(df, [c for c in RAW_COLUMNS if c in df.columns])
+    raw = [c for c in RAW_COLUMNS if c in df.columns]
+    df = df.withColumns({c: F.col(c).cast("string") for c in raw})
+    return with_missing_as_null(df, raw)
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:
