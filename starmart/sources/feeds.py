@@ -55,8 +55,13 @@ def spread(df: DataFrame) -> DataFrame:
     have at least one split per core (any large feed) pass through unchanged.
     Call it on a bare file scan: its split count is known without running it.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without access to split counts read the scan as it is.
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def clean_feed(df: DataFrame) -> DataFrame:
