@@ -9,6 +9,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+# Null-safe matches on at least this many columns join on one 64-bit hash.
+HASHED_MATCH_MIN_COLUMNS = 3
+
+
+def tuple_hash(cols: Sequence[str]) -> Column:
+    """64-bit hash of a tuple in which null differs from every value (null flags are hashed too)."""
+    return F.xxhash64(*[F.col(c) for c in cols], *[F.col(c).isNull() for c in cols])
+
+
+def _same(a: Column, b: Column) -> Column:
+    # Null-safe equality written so the planner keeps it as a residual test
+    # instead of turning each column into two more join keys.
+    return F.coalesce(a == b, a.isNull() & b.isNull())
+
+
 def _match(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str, str]], null_safe: bool) -> Column:
     tests = [
         left[lc].eqNullSafe(right[rc]) if null_safe else left[lc] == right[rc]
@@ -17,6 +32,12 @@ def _match(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str, str]],
     return reduce(lambda a, b: a & b, tests)
 
 
+def _hashed_match(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str, str]], lh: str, rh: str) -> Column:
+    """Equality on the tuple hashes, then an exact null-safe check of every column."""
+    exact = reduce(lambda a, b: a & b, [_same(left[lc], right[rc]) for lc, rc in pairs])
+    return (left[lh] == right[rh]) & exact
+
+
 def key_lookup(
     rows: DataFrame,
     dim: DataFrame,
@@ -36,7 +57,13 @@ def key_lookup(
         *[F.col(c).alias(f"__dim_{c}") for c in on],
         *[F.col(c) for c in take if c not in on],
     )
-    cond = _match(rows, renamed, [(c, f"__dim_{c}") for c in on], null_safe)
+    pairs = [(c, f"__dim_{c}") for c in on]
+    if null_safe and len(on) >= HASHED_MATCH_MIN_COLUMNS:
+        rows = rows.withColumn("__rows_h", tuple_hash(on))
+        renamed = renamed.withColumn("__dim_h", tuple_hash([f"__dim_{c}" for c in on]))
+        cond = _hashed_match(rows, renamed, pairs, "__rows_h", "__dim_h")
+        return rows.join(renamed, cond, how).drop(*[f"__dim_{c}" for c in on], "__rows_h", "__dim_h")
+    cond = _match(rows, renamed, pairs, null_safe)
     return rows.join(renamed, cond, how).drop(*[f"__dim_{c}" for c in on])
 
 
@@ -48,7 +75,14 @@ def dimension_join(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner"
 def new_members(candidates: DataFrame, stored: DataFrame, on: Sequence[str]) -> DataFrame:
     """Candidate rows whose ``on`` values are not stored yet (null matches null)."""
     renamed = stored.select(*[F.col(c).alias(f"__stored_{c}") for c in on])
-    cond = _match(candidates, renamed, [(c, f"__stored_{c}") for c in on], True)
+    pairs = [(c, f"__stored_{c}") for c in on]
+    if len(on) >= HASHED_MATCH_MIN_COLUMNS:
+        keep = candidates.columns
+        left = candidates.withColumn("__cand_h", tuple_hash(on))
+        right = renamed.withColumn("__stored_h", tuple_hash([f"__stored_{c}" for c in on]))
+        cond = _hashed_match(left, right, pairs, "__cand_h", "__stored_h")
+        return left.join(right, cond, "left_anti").select(*keep)
+    cond = _match(candidates, renamed, pairs, True)
     return candidates.join(renamed, cond, "left_anti")
 
 
