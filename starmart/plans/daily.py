@@ -391,7 +391,7 @@ def late_arrivals(rows: DataFrame) -> DataFrame:
     )
 
 
-# ------------------------------------------------------------ parity views
+# ------------------------------------------- categorical-code and zipped views
 
 
 def reference_fct_codes(prep: DataFrame) -> DataFrame:

@@ -2,8 +2,8 @@
 
 ``match="full"`` (the default) gives one fact row per staged event: every
 dimension key is found by a null-safe match on all of the dimension's columns.
-``match="partial"`` reproduces the single-column lookup joins of the original
-loader: events fan out over every variant of their animal id, date rows of
+``match="partial"`` uses single-column lookup joins, as a loader that matches
+each dimension on one natural column does: events fan out over every variant of their animal id, date rows of
 their timestamp and sex rows of their sex word, and events with a null id,
 timestamp, outcome type, animal type or sex disappear.
 
@@ -119,7 +119,7 @@ def full_fact(staged: DataFrame, dims: dict[str, DataFrame], sizes: dict[str, in
 
 
 def partial_fact(staged: DataFrame, dims: dict[str, DataFrame], sizes: dict[str, int]) -> DataFrame:
-    """The original loader's fact: plain equality joins on one column per dimension.
+    """The single-column lookup fact: plain equality joins on one column per dimension.
 
     Output is one row per join match, carrying the matched rows' keys and
     natural values. Its size is the product of the fan-outs by definition; the

@@ -4,9 +4,9 @@ The ``*_full`` reports read the star's tables. Each aggregates the narrow fact
 before joining a dimension (Catalyst does not push aggregations below joins),
 so joins see one row per distinct key rather than one per event.
 
-The ``*_partial`` reports answer the same questions over the original loader's
-fanned-out fact without materialising it. An event survives the loader's joins
-exactly when its id, timestamp, outcome type, animal type and sex are all
+The ``*_partial`` reports answer the same questions over the single-column
+lookup fact (``match="partial"``) without materialising it. An event survives
+the lookup joins exactly when its id, timestamp, outcome type, animal type and sex are all
 present, and then yields nv(id) x nd(ts) x ns(sex) fact rows (animal variants of
 its id, date rows of its timestamp, sex rows of its sex word). The reports
 count with those multiplicities instead of emitting every pair.

@@ -125,7 +125,7 @@ def test_quarantine_reasons(spark):
     assert star.table("fct_outcomes").count() == 0
 
 
-def test_reference_parity_views(spark):
+def test_categorical_code_and_zipped_views(spark):
     prep = daily.prepare_outcomes(snapshot_lines(spark))
     codes = dict(daily.sorted_type_codes(prep).collect())
     assert codes == {"Bird": 1, "Cat": 2, "Dog": 3}
