@@ -20,7 +20,6 @@ from starmart.functions.calendar import age_in_years, parse_date, parse_timestam
 from starmart.functions.cleaning import normalize_headers as rename_headers
 from starmart.functions.cleaning import strip_literal, word
 from starmart.operators.aggregates import running_total, sort_rows
-from starmart.operators.checks import check_foreign_keys as find_orphans
 from starmart.operators.checks import check_not_null as find_nulls
 from starmart.operators.checks import check_primary_key as find_key_clashes
 from starmart.operators.checks import check_values

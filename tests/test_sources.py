@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.plans import daily, flat
+from starmart.plans import flat
 from starmart.plans.daily import DailyStar
 from starmart.schemas import RAW_COLUMNS
 from starmart.session import new_run_dir

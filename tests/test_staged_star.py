@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from starmart.plans import staged, staged_reports
 from starmart.plans.staged import StagedStar
