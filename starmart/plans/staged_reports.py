@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.calendar import age_in_years
 from starmart.operators.aggregates import case_buckets, running_total, sort_rows, top_k
+from starmart.session import freeze
 
 # Age bands of the cat adoption report, in completed years at the outcome.
 KITTEN, ADULT, SENIOR = "Kitten", "Adult", "Senior"
@@ -235,13 +236,19 @@ def adopted_cats_by_age_partial(
     cats = staged.where((F.col("outcome_type") == "Adoption") & (F.col("animal_type") == "Cat"))
     weighted = _weighted_events(cats, date_dim, sex_dim, ["animal_id"])
     day = F.to_date("ts")
-    events = weighted.groupBy(
-        "animal_id",
-        _day_key(F.year(day) - 1, F.month(day), F.dayofmonth(day)).alias("k1"),
-        _day_key(F.year(day) - 11, F.month(day), F.dayofmonth(day)).alias("k11"),
-    ).agg(F.sum("w").alias("w"))
+    # One row per (id, event day); it feeds four branches below, so it is
+    # materialised once rather than recomputed by each.
+    events = freeze(
+        weighted.groupBy(
+            "animal_id",
+            _day_key(F.year(day) - 1, F.month(day), F.dayofmonth(day)).alias("k1"),
+            _day_key(F.year(day) - 11, F.month(day), F.dayofmonth(day)).alias("k11"),
+        ).agg(F.sum("w").alias("w"))
+    )
 
-    variants = animal_dim.where(F.col("animal_id").isNotNull())
+    # Only ids with a cat adoption matter; restrict the variants before counting.
+    adopted_ids = events.select("animal_id").distinct()
+    variants = animal_dim.where(F.col("animal_id").isNotNull()).join(adopted_ids, "animal_id", "left_semi")
     per_id = variants.groupBy("animal_id").agg(
         F.count(F.when(F.col("dob").isNotNull(), 1)).alias("born"),
         F.count(F.when(F.col("dob").isNull(), 1)).alias("unborn"),
@@ -254,7 +261,8 @@ def adopted_cats_by_age_partial(
         .unionByName(events.select("animal_id", F.col("k11").alias("key")))
         .distinct()
     )
-    counts = _count_at_or_below(points, queries)
+    # Looked up twice (both thresholds): materialise once.
+    counts = freeze(_count_at_or_below(points, queries))
     c1 = counts.withColumnsRenamed({"key": "k1", "at_or_below": "c1"})
     c11 = counts.withColumnsRenamed({"key": "k11", "at_or_below": "c11"})
     banded = (
