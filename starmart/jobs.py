@@ -382,6 +382,17 @@ def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return daily.late_arrivals(clean_feed(_snapshots(spark, tables_dir)))
 
 
+def load_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Backfill every landed date, then report per date what was served, kept and refused.
+
+    Loads in date order replace the fact each time, so every date shows ``fact_replaced``.
+    """
+    path = table_path(tables_dir, SNAPSHOTS)
+    star = seeded_daily_star(spark, tables_dir, "history-audit")
+    star.load_snapshots(snapshot_scan(spark, path))
+    return star.load_history()
+
+
 def check_primary_key(spark: SparkSession, tables_dir: str, ds=None) -> DataFrame:
     """Null or repeated keys in the hand-off dimension tables of a run date."""
     star, ds = daily_run(spark, tables_dir, ds)

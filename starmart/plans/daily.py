@@ -360,6 +360,26 @@ class DailyStar:
         )
         return days
 
+    def load_history(self) -> DataFrame:
+        """Per loaded run date: lines served, fact rows kept, lines quarantined, fact replaced.
+
+        Reruns of a date count once; a date replaced the fact if any of its runs did.
+        """
+        log = self.store.read("load_log").groupBy("ds").agg(F.max("fact_replaced").alias("fact_replaced"))
+        served = self.store.read_handoff("fct_outcomes").groupBy("ds").agg(F.count(F.lit(1)).alias("lines"))
+        refused = self.store.read_handoff("quarantine").groupBy("ds").agg(F.count(F.lit(1)).alias("quarantined"))
+        return (
+            log.join(served, "ds", "left")
+            .join(refused, "ds", "left")
+            .select(
+                "ds",
+                F.coalesce("lines", F.lit(0)).alias("lines"),
+                (F.coalesce("lines", F.lit(0)) - F.coalesce("quarantined", F.lit(0))).alias("kept"),
+                F.coalesce("quarantined", F.lit(0)).alias("quarantined"),
+                "fact_replaced",
+            )
+        )
+
     def foreign_key_violations(self, fact: DataFrame) -> DataFrame:
         """Non-null fact keys absent from the stored dimensions."""
         refs = [

@@ -419,6 +419,15 @@ SELECT ds, count(*)::BIGINT AS lines, count(CASE WHEN delay > 2 THEN 1 END)::BIG
   CAST(max(delay) AS INTEGER) AS max_days_late
 FROM d GROUP BY ds"""
 
+LOAD_HISTORY_SQL = f"""WITH {_prepared('true')}
+SELECT ds, count(*)::BIGINT AS lines,
+  count(CASE WHEN animal_id IS NOT NULL AND length(animal_id) <= 7 AND date_id IS NOT NULL
+    AND time IS NOT NULL AND outcome_type_id IS NOT NULL THEN 1 END)::BIGINT AS kept,
+  count(CASE WHEN animal_id IS NULL OR length(animal_id) > 7 OR date_id IS NULL
+    OR time IS NULL OR outcome_type_id IS NULL THEN 1 END)::BIGINT AS quarantined,
+  true AS fact_replaced
+FROM prepared GROUP BY ds"""
+
 # Query name -> SQL, for the queries whose result the SQL states exactly.
 REFERENCE_SQL = {
     "stage_outcomes": STAGE_OUTCOMES_SQL,
@@ -467,4 +476,5 @@ REFERENCE_SQL = {
     "reference_dim_sex": REFERENCE_DIM_SEX_SQL,
     "quarantined_lines": QUARANTINED_LINES_SQL,
     "late_arrivals": LATE_ARRIVALS_SQL,
+    "load_history": LOAD_HISTORY_SQL,
 }

@@ -49,7 +49,7 @@ QUERIES = [
     "daily_star_load", "merge_dim_type", "merge_dim_sex", "merge_dim_animals", "merge_dim_dates",
     "build_fct_outcomes", "check_not_null", "check_foreign_keys", "build_dim_sex", "build_dim_type",
     "snapshot_backfill", "snapshot_stream_load", "snapshot_delta", "conflicting_animal_versions",
-    "late_arrivals", "quarantined_lines",
+    "late_arrivals", "quarantined_lines", "load_history",
 ]
 
 
