@@ -370,7 +370,9 @@ def initial_history_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quarantined_lines(spark: SparkSession, tables_dir: str, ds=None) -> DataFrame:
     """Lines of a run date the daily load refused, with every reason, for feed repair."""
     star, ds = daily_run(spark, tables_dir, ds)
-    return star.store.read_handoff("quarantine", ds).select("seq", "reason")
+    return star.store.read_handoff("quarantine", ds, schema="seq bigint, reason string, ds date").select(
+        "seq", "reason"
+    )
 
 
 def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -366,8 +366,10 @@ class DailyStar:
         Reruns of a date count once; a date replaced the fact if any of its runs did.
         """
         log = self.store.read("load_log").groupBy("ds").agg(F.max("fact_replaced").alias("fact_replaced"))
-        served = self.store.read_handoff("fct_outcomes").groupBy("ds").agg(F.count(F.lit(1)).alias("lines"))
-        refused = self.store.read_handoff("quarantine").groupBy("ds").agg(F.count(F.lit(1)).alias("quarantined"))
+        served = self.store.read_handoff("fct_outcomes", schema="seq bigint, ds date")
+        refused = self.store.read_handoff("quarantine", schema="seq bigint, reason string, ds date")
+        served = served.groupBy("ds").agg(F.count(F.lit(1)).alias("lines"))
+        refused = refused.groupBy("ds").agg(F.count(F.lit(1)).alias("quarantined"))
         return (
             log.join(served, "ds", "left")
             .join(refused, "ds", "left")

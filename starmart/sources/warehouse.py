@@ -87,8 +87,19 @@ class TableStore:
             .parquet(self.handoff_path(name))
         )
 
-    def read_handoff(self, name: str, ds=None) -> DataFrame:
-        df = self.spark.read.parquet(self.handoff_path(name))
+    def read_handoff(self, name: str, ds=None, schema: str | None = None) -> DataFrame:
+        """Read a hand-off table (all dates, or one).
+
+        With a declared ``schema`` (which names ``ds``), a hand-off that no
+        run has written rows to reads as empty instead of failing.
+        """
+        path = self.handoff_path(name)
+        try:
+            df = (self.spark.read.schema(schema) if schema else self.spark.read).parquet(path)
+        except AnalysisException:
+            if schema is None:
+                raise
+            df = self.spark.createDataFrame([], schema)
         return df if ds is None else df.where(F.col("ds") == F.lit(_as_date(ds)))
 
     def count(self, name: str) -> int:
