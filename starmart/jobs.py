@@ -71,22 +71,27 @@ def _dimension(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def build_animal_dim(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Animal dimension of the export's staged star: distinct animal variants with dense keys."""
     return _dimension(spark, tables_dir, "animal_dim")
 
 
 def build_date_dim(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Date dimension of the staged star: one keyed row per distinct (timestamp, month, year)."""
     return _dimension(spark, tables_dir, "date_dim")
 
 
 def build_type_dim(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Animal-type dimension of the staged star; null is a member."""
     return _dimension(spark, tables_dir, "type_dim")
 
 
 def build_outcome_dim(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Outcome-type dimension of the staged star; null and unlisted labels are members."""
     return _dimension(spark, tables_dir, "outcome_dim")
 
 
 def build_sex_dim(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sex dimension of the staged star: distinct (sex, sterilization) word pairs."""
     return _dimension(spark, tables_dir, "sex_dim")
 
 
@@ -127,21 +132,25 @@ def _star_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
 
 
 def animals_per_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct animal-dimension rows with outcomes, per animal type."""
     t = _star_tables(spark, tables_dir)
     return staged_reports.animals_per_type(t["outcomes_fact"], t["type_dim"])
 
 
 def multi_outcome_animals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Animal ids whose facts cover more than one distinct outcome type."""
     t = _star_tables(spark, tables_dir)
     return staged_reports.multi_outcome_animals(t["outcomes_fact"], t["animal_dim"])
 
 
 def top_months(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five month names with the most distinct outcome timestamps, years pooled."""
     t = _star_tables(spark, tables_dir)
     return staged_reports.top_months(t["outcomes_fact"], t["date_dim"])
 
 
 def adopted_cats_by_age(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cat adoptions by age band at the outcome: Kitten, Adult, Senior (null for no birth date)."""
     t = _star_tables(spark, tables_dir)
     return staged_reports.adopted_cats_by_age(
         t["outcomes_fact"], t["animal_dim"], t["date_dim"], t["outcome_dim"], t["type_dim"]
@@ -149,26 +158,31 @@ def adopted_cats_by_age(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cumulative_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running count of outcomes per outcome type at each event timestamp, in time order."""
     t = _star_tables(spark, tables_dir)
     return staged_reports.cumulative_outcomes(t["outcomes_fact"], t["date_dim"], t["outcome_dim"])
 
 
 def animals_per_type_partial(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """animals_per_type over the single-column lookup fact (fan-out and dropped events)."""
     t = _star_tables(spark, tables_dir)
     return staged_reports.animals_per_type_partial(t["outcomes"], t["animal_dim"])
 
 
 def multi_outcome_animals_partial(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """multi_outcome_animals over the single-column lookup fact."""
     t = _star_tables(spark, tables_dir)
     return staged_reports.multi_outcome_animals_partial(t["outcomes"])
 
 
 def top_months_partial(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """top_months over the single-column lookup fact."""
     t = _star_tables(spark, tables_dir)
     return staged_reports.top_months_partial(t["outcomes"], t["date_dim"])
 
 
 def adopted_cats_by_age_partial(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """adopted_cats_by_age counting the single-column lookup fact's rows."""
     t = _star_tables(spark, tables_dir)
     return staged_reports.adopted_cats_by_age_partial(
         t["outcomes"], t["animal_dim"], t["date_dim"], t["sex_dim"]
@@ -176,6 +190,7 @@ def adopted_cats_by_age_partial(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def cumulative_outcomes_partial(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """cumulative_outcomes counting the single-column lookup fact's rows."""
     t = _star_tables(spark, tables_dir)
     return staged_reports.cumulative_outcomes_partial(
         t["outcomes"], t["animal_dim"], t["date_dim"], t["sex_dim"]
@@ -221,10 +236,12 @@ def exact_duplicate_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_animals_per_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct animal ids per animal type over the whole export (HyperLogLog)."""
     return dashboards.approx_animals_per_type(_export(spark, tables_dir))
 
 
 def approx_top_months(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated top five months by distinct outcome timestamps (HyperLogLog)."""
     return dashboards.approx_top_months(_export(spark, tables_dir))
 
 
@@ -271,52 +288,62 @@ def snapshot_scan_job(spark: SparkSession, tables_dir: str, start=None, end=None
 
 
 def prepare_outcomes(spark: SparkSession, tables_dir: str, ds=None) -> DataFrame:
+    """Typed, cleaned lines of the snapshot for run date ``ds`` (default: the greatest)."""
     ds = ds or _greatest_ds(spark, tables_dir)
     rows = snapshot_scan(spark, table_path(tables_dir, SNAPSHOTS), ds)
     return daily.prepare_outcomes(rows).select(*daily.PREPARED_COLUMNS)
 
 
 def build_dim_animals(spark: SparkSession, tables_dir: str, ds=None) -> DataFrame:
+    """Hand-off animal rows of run date ``ds``: distinct tuples with their first seq."""
     star, ds = daily_run(spark, tables_dir, ds)
     return star.store.read_handoff("dim_animals", ds).select(*daily.ANIMAL_COLUMNS, "first_seq")
 
 
 def build_dim_dates(spark: SparkSession, tables_dir: str, ds=None) -> DataFrame:
+    """Hand-off day rows of run date ``ds``: one row per observed event day."""
     star, ds = daily_run(spark, tables_dir, ds)
     return star.store.read_handoff("dim_dates", ds).select(*daily.DATE_COLUMNS)
 
 
 def build_dim_sex(spark: SparkSession, tables_dir: str, ds=None) -> DataFrame:
+    """Hand-off (sex, sterilization) pairs of run date ``ds``, numbered by first appearance."""
     star, ds = daily_run(spark, tables_dir, ds)
     return star.store.read_handoff("dim_sex", ds).select("sex_id", "sex", "sterilization")
 
 
 def build_dim_type(spark: SparkSession, tables_dir: str, ds=None) -> DataFrame:
+    """Hand-off animal types of run date ``ds``, numbered by first appearance."""
     star, ds = daily_run(spark, tables_dir, ds)
     return star.store.read_handoff("dim_type", ds).select("type_id", "animal_type")
 
 
 def build_fct_outcomes(spark: SparkSession, tables_dir: str, ds=None) -> DataFrame:
+    """Hand-off fact rows of run date ``ds``: one per line, ids from the merged dimensions."""
     star, ds = daily_run(spark, tables_dir, ds)
     return star.store.read_handoff("fct_outcomes", ds).select(*daily.FACT_COLUMNS)
 
 
 def merge_dim_animals(spark: SparkSession, tables_dir: str, ds=None) -> DataFrame:
+    """Stored animal dimension after the run for ``ds``: new ids appended, first version wins."""
     star, _ = daily_run(spark, tables_dir, ds)
     return star.table("dim_animals")
 
 
 def merge_dim_dates(spark: SparkSession, tables_dir: str, ds=None) -> DataFrame:
+    """Stored date dimension after the run for ``ds``: new event days appended."""
     star, _ = daily_run(spark, tables_dir, ds)
     return star.table("dim_dates")
 
 
 def merge_dim_type(spark: SparkSession, tables_dir: str, ds=None) -> DataFrame:
+    """Stored type dimension after the run for ``ds``: new labels numbered after the maximum."""
     star, _ = daily_run(spark, tables_dir, ds)
     return star.table("dim_type")
 
 
 def merge_dim_sex(spark: SparkSession, tables_dir: str, ds=None) -> DataFrame:
+    """Stored sex dimension after the run for ``ds``: new pairs numbered after the maximum."""
     star, _ = daily_run(spark, tables_dir, ds)
     return star.table("dim_sex")
 
@@ -435,14 +462,17 @@ def daily_cumulative_outcomes(spark: SparkSession, tables_dir: str, ds=None) ->
 
 
 def reference_dim_sex(spark: SparkSession, tables_dir: str, ds=None) -> DataFrame:
+    """First-seen sex values zipped with first-seen sterilization values (fails if lengths differ)."""
     return daily.reference_dim_sex(prepare_outcomes(spark, tables_dir, ds))
 
 
 def reference_fct_codes(spark: SparkSession, tables_dir: str, ds=None) -> DataFrame:
+    """Per line, sorted categorical codes of animal type and sex (null coded 0)."""
     return daily.reference_fct_codes(prepare_outcomes(spark, tables_dir, ds))
 
 
 def sorted_type_codes(spark: SparkSession, tables_dir: str, ds=None) -> DataFrame:
+    """Distinct animal types with their sorted categorical code (null coded 0)."""
     return daily.sorted_type_codes(prepare_outcomes(spark, tables_dir, ds))
 
 
