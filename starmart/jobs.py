@@ -5,13 +5,12 @@ The folder holds ``outcome_export``, ``outcome_snapshots``, ``stored_animals``,
 Jobs that build a warehouse write it under the session's checkpoint folder
 (``spark.checkpoint.dir``). A warehouse built once in a session (the staged
 star of an export, or the daily run of a date) is reused by the reports that
-read it, the way a team loads a warehouse once and queries it many times.
+read it for as long as its input files stay unchanged.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,12 +34,22 @@ from starmart.streaming.snapshot_stream import snapshot_stream_load as run_snaps
 
 EXPORT = "outcome_export"
 SNAPSHOTS = "outcome_snapshots"
+STORED = ("stored_animals", "stored_types", "stored_sex", "stored_dates")
 
 _built: dict[tuple, str] = {}
 
 
-def _key(spark: SparkSession, *parts) -> tuple:
-    return (spark.sparkContext.applicationId, *parts)
+def _key(spark: SparkSession, tables_dir: str, tables: tuple[str, ...], *parts) -> tuple:
+    """What a built warehouse depends on: the session, and each input file's path, length and time."""
+    sc = spark.sparkContext
+    files = []
+    for table in tables:
+        path = sc._jvm.org.apache.hadoop.fs.Path(table_path(tables_dir, table))
+        listing = path.getFileSystem(sc._jsc.hadoopConfiguration()).listFiles(path, True)
+        while listing.hasNext():
+            f = listing.next()
+            files.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return (sc.applicationId, tuple(sorted(files)), *parts)
 
 
 def _export(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -52,7 +61,7 @@ def _export(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def staged_star(spark: SparkSession, tables_dir: str) -> StagedStar:
     """The staged star of the export (match="full"), built once per session."""
-    key = _key(spark, "staged", os.path.abspath(tables_dir))
+    key = _key(spark, tables_dir, (EXPORT,), "staged")
     if key not in _built:
         root = new_run_dir(spark, "staged-star")
         StagedStar(TableStore(spark, root)).load(_export(spark, tables_dir))
@@ -232,7 +241,7 @@ def check_column_types(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def exact_duplicate_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of export lines equal in all twelve raw columns."""
-    return exact_copies(_export(spark, tables_dir), RAW_COLUMNS, "seq")
+    return exact_copies(rename_headers(_export(spark, tables_dir)), RAW_COLUMNS, "seq")
 
 
 def approx_animals_per_type(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -274,7 +283,7 @@ def seeded_daily_star(spark: SparkSession, tables_dir: str, label: str) -> Daily
 def daily_run(spark: SparkSession, tables_dir: str, ds=None) -> tuple[DailyStar, dt.date]:
     """The daily star after the run for ``ds`` (default: the greatest), built once per session."""
     ds = ds or _greatest_ds(spark, tables_dir)
-    key = _key(spark, "daily", os.path.abspath(tables_dir), str(ds))
+    key = _key(spark, tables_dir, (SNAPSHOTS, *STORED), "daily", str(ds))
     if key not in _built:
         star = seeded_daily_star(spark, tables_dir, f"daily-{ds}")
         star.load_snapshots(snapshot_scan(spark, table_path(tables_dir, SNAPSHOTS), ds))
@@ -490,7 +499,7 @@ def conflicting_animal_versions(spark: SparkSession, tables_dir: str) -> DataFra
 
 def snapshot_delta(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Snapshot lines not served the day before: new, late or edited events."""
-    return day_over_day_new(_snapshots(spark, tables_dir), "ds", RAW_COLUMNS, ["ds", "seq", "animal_id"])
+    return day_over_day_new(rename_headers(_snapshots(spark, tables_dir)), "ds", RAW_COLUMNS, ["ds", "seq", "animal_id"])
 
 
 def create_warehouse_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -50,10 +50,9 @@ def day_over_day_new(
     """Rows whose values were not served on the previous day (null equals null).
 
     The first day has no previous day and is left out. Every copy of a new row
-    is returned. The previous day's rows are reduced to distinct tuples before
-    the anti-join.
+    is returned.
     """
     first_day = df.select(F.min(day_col)).scalar()
-    previous = df.select(F.date_add(F.col(day_col), 1).alias(day_col), *value_cols).distinct()
+    previous = df.select(F.date_add(F.col(day_col), 1).alias(day_col), *value_cols)
     later = df.where(F.col(day_col) > first_day)
     return new_members(later, previous, [day_col, *value_cols]).select(*keep)
