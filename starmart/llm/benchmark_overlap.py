@@ -97,6 +97,8 @@ class BenchmarkIndex:
             new = cost + (area[i : i + width] != letter) * ONE
             new[:-1] = np.minimum(new[:-1], cost[1:] + ONE)
             cost = np.minimum.accumulate(new - steps) + steps
+            if i % 16 == 15 and cost.min() >= (edits + 1) * ONE:  # costs never fall again
+                break
         end = int(cost.argmin())
         edits, start = divmod(int(cost[end]), ONE)
         return edits, diagonal + start, diagonal + len(wanted) + end
@@ -112,8 +114,10 @@ class BenchmarkIndex:
             for text in {int(np.searchsorted(starts, m, side="right")) - 1 for m in (middle, max(0, middle - len(self.codes[item]) // 2), min(len(codes) - 1, middle + len(self.codes[item]) // 2))}:
                 if best.get((text, item), (1,))[0] == 0:
                     continue
-                own = codes[starts[text] : starts[text + 1] - 1]
-                found = self.align(item, own, diagonal - int(starts[text]))
+                own, inside = codes[starts[text] : starts[text + 1] - 1], diagonal - int(starts[text])
+                size, reach = len(self.codes[item]), 2 * (int(self.edits[item]) + 1)
+                same = texts[text].find(self.texts[item], max(0, inside), max(0, inside + reach + size))
+                found = (0, same, same + size) if same >= 0 else self.align(item, own, inside)
                 if found[0] <= self.edits[item]:
                     best[text, item] = min(found, best.get((text, item), found))
         for (text, item), (edits, start, end) in best.items():
