@@ -8,6 +8,7 @@ context of the whole text, so texts that switch languages are labelled too.
 
 from __future__ import annotations
 
+import functools
 import re
 
 import numpy as np
@@ -23,13 +24,18 @@ STEPS = 40
 UNKNOWN = "und"
 
 
+@functools.lru_cache(1 << 18)
+def _bucket(feature: str) -> int:
+    return xxhash.xxh32_intdigest(feature) % BUCKETS
+
+
 def _features(word: str) -> list[int]:
     """Buckets of a word's lexicon entry, affixes and letter n-grams (of its ends, if it is very long)."""
     w = word if len(word) <= 40 else word[:20] + word[-20:]
     found = ["=" + w, *("<" + w[:k] for k in (1, 2, 3)), *(">" + w[-k:] for k in (1, 2, 3))]
     marked = f" {w} "
     found += [marked[i : i + n] for n in (1, 2, 3) for i in range(len(marked) - n + 1)]
-    return [xxhash.xxh32_intdigest(f) % BUCKETS for f in set(found)]
+    return list(map(_bucket, set(found)))
 
 
 class LanguageField:
