@@ -20,8 +20,9 @@ from starmart.session import freeze, new_run_dir
 
 WORDS = 5
 BANDS, ROWS = 32, 4  # a pair at similarity 0.75 misses every band once in 190,000 times
-BIT_WORDS = 8  # 512 one-bit minima
-SLACK_BITS = 56  # five standard deviations of the number of differing bits, at their widest
+MINIMA = BANDS * ROWS
+SIGNATURE = MINIMA // 32  # 64-bit words that hold two bits of every minimum
+LOW_BITS = 0x5555555555555555  # the lower bit of each pair of bits
 
 
 def shingles(text: str | None) -> np.ndarray:
@@ -39,26 +40,28 @@ def _coefficients(n: int) -> tuple[np.ndarray, np.ndarray]:
     return np.array(seeds[:n], dtype=np.uint64) | np.uint64(1), np.array(seeds[n:], dtype=np.uint64)
 
 
-def _minima(found: np.ndarray, n: int) -> np.ndarray:
-    """The least value of each hash function over a set, taken in blocks of bounded memory."""
-    a, b = _coefficients(n)
-    least = np.full(n, np.iinfo(np.uint64).max, dtype=np.uint64)
-    for i in range(0, len(found), 4096):
-        mixed = found[i : i + 4096] * a[:, None] + b[:, None]
-        least = np.minimum(least, (mixed ^ (mixed >> np.uint64(32))).min(axis=1))
+def _minima(found: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The least value of each hash function over a set, taken in blocks that fit the processor's cache."""
+    least = np.full(len(a), np.iinfo(np.uint64).max, dtype=np.uint64)
+    for i in range(0, len(found), 512):
+        mixed = found[i : i + 512] * a[:, None]
+        mixed += b[:, None]
+        np.minimum(least, mixed.min(axis=1), out=least)
     return least
 
 
 def _sketch(batches):
+    a, b = _coefficients(MINIMA)
     for batch in batches:
         rows = []
         for doc, text in zip(batch["doc_id"], batch["text"], strict=True):
             found = shingles(text)
             bands = bits = None
             if len(found):
-                least = _minima(found, BIT_WORDS * 64)
-                bands = [xxhash.xxh3_64_intdigest(x.tobytes()) - 2**63 for x in least[: BANDS * ROWS].reshape(BANDS, ROWS)]
-                bits = np.packbits((least >> np.uint64(17)).astype(np.uint8) & 1).view(np.int64).tolist()
+                least = _minima(found, a, b)
+                bands = [xxhash.xxh3_64_intdigest(x.tobytes(), i) - 2**63 for i, x in enumerate(least.reshape(BANDS, ROWS))]
+                pairs = (least.reshape(SIGNATURE, 32) >> np.uint64(17)) & np.uint64(3)
+                bits = np.bitwise_or.reduce(pairs << np.arange(0, 64, 2, dtype=np.uint64), axis=1).view(np.int64).tolist()
             rows.append((doc, len(found), xxhash.xxh3_128_digest(found.tobytes()), bands, bits))
         yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "content", "bands", "bits"])
 
@@ -104,6 +107,22 @@ def connected_components(links: DataFrame) -> DataFrame:
         before = now
 
 
+def _may_link(percent: int):
+    """Whether the set sizes and signatures of the rows x and y allow the wanted similarity.
+
+    Unequal minima differ in their two bits three times out of four. Pairs are let
+    through up to five standard deviations above the number expected at the threshold.
+    """
+    share = 0.75 * (100 - percent) / 100
+    most = int(MINIMA * share + 5 * (MINIMA * share * (1 - share)) ** 0.5) + 1
+    differing = F.lit(0)
+    for i in range(SIGNATURE):
+        both = F.col("x.bits")[i].bitwiseXOR(F.col("y.bits")[i])
+        differing += F.bit_count(both.bitwiseOR(F.shiftrightunsigned(both, 1)).bitwiseAND(F.lit(LOW_BITS)))
+    least, greatest = F.least("x.n_shingles", "y.n_shingles"), F.greatest("x.n_shingles", "y.n_shingles")
+    return (100 * least >= percent * greatest) & (differing <= most)
+
+
 def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     """Per document: doc_id, n_shingles, component_id, kept.
 
@@ -115,46 +134,50 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     """
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id IS NOT NULL")
-    path = new_run_dir(spark, "near-duplicates")
-    docs.mapInPandas(
-        _sketch, "doc_id long, n_shingles long, content binary, bands array<long>, bits array<long>"
-    ).write.parquet(path)
-    sketches = spark.read.parquet(path)
-    classes = sketches.where("n_shingles > 0").groupBy("content").agg(F.min("doc_id").alias("class_id"))
-    chosen = sketches.join(classes, (F.col("doc_id") == F.col("class_id")) & (sketches.content == classes.content), "left_semi")
-    buckets = chosen.select("doc_id", "n_shingles", "bits", F.posexplode("bands").alias("band", "key"))
-    buckets = buckets.dropDuplicates(["doc_id", "band", "key"])
-    shared = buckets.groupBy("band", "key").agg(F.min("doc_id").alias("v"), F.count("*").alias("n")).where("n > 1")
+
+    def written(rows: DataFrame, name: str) -> DataFrame:
+        path = new_run_dir(spark, name)
+        rows.write.parquet(path)
+        return spark.read.parquet(path)
+
+    schema = "doc_id long, n_shingles long, content binary, bands array<long>, bits array<long>"
+    sketches = written(docs.mapInPandas(_sketch, schema), "sketches")
+    same = [F.first(c).alias(c) for c in ("n_shingles", "bands", "bits")]  # equal wherever the content is
+    classes = sketches.where("n_shingles > 0").groupBy("content").agg(F.min("doc_id").alias("doc_id"), *same)
+    classes = written(classes, "classes")
+    signatures = classes.select("doc_id", "n_shingles", "bits")
+    buckets = classes.select("doc_id", F.explode("bands").alias("key"))
+    shared = buckets.groupBy("key").agg(F.min("doc_id").alias("v"), F.count("*").alias("n")).where("n > 1").drop("n")
+    buckets = written(buckets.join(shared, "key"), "shared-bands")
 
     def confirmed(pairs: DataFrame) -> DataFrame:
-        pairs = freeze(pairs.select("u", "v").distinct())
+        pairs = freeze(pairs.distinct())
         named = pairs.select(F.explode(F.array("u", "v")).alias("doc_id")).distinct()
         sets = docs.join(named, "doc_id", "left_semi").mapInPandas(_sets, "doc_id long, found binary")
         for end in ("u", "v"):
             pairs = pairs.join(sets.select(F.col("doc_id").alias(end), F.col("found").alias(f"found_{end}")), end)
         return freeze(pairs.mapInPandas(_confirm(percent), "u long, v long").distinct())
 
-    links = confirmed(buckets.join(shared, ["band", "key"]).where("doc_id <> v").withColumnRenamed("doc_id", "u"))
+    first = buckets.where("doc_id <> v").select(F.col("doc_id").alias("u"), "v").distinct()
+    first = first.join(signatures.alias("x"), F.col("u") == F.col("x.doc_id")).join(signatures.alias("y"), F.col("v") == F.col("y.doc_id"))
+    links = confirmed(first.where(_may_link(percent)).select("u", "v"))
     nodes = connected_components(links)
-    placed = buckets.join(nodes, F.col("doc_id") == F.col("node"), "left").withColumn(
-        "component", F.coalesce("component", "doc_id")
+    placed = buckets.join(nodes, F.col("doc_id") == F.col("node"), "left").select(
+        "key", "doc_id", F.coalesce("component", "doc_id").alias("component")
     )
-    apart = placed.groupBy("band", "key").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a <> b")
-    rest = placed.join(apart.select("band", "key"), ["band", "key"], "left_semi")
-    differing = sum((F.bit_count(F.col("x.bits")[i].bitwiseXOR(F.col("y.bits")[i])) for i in range(BIT_WORDS)), F.lit(0))
-    may_link = (
-        (F.col("x.band") == F.col("y.band"))
-        & (F.col("x.key") == F.col("y.key"))
+    apart = placed.groupBy("key").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a <> b")
+    rest = placed.join(apart.select("key"), "key", "left_semi").join(signatures, "doc_id")
+    across = (
+        (F.col("x.key") == F.col("y.key"))
         & (F.col("x.doc_id") > F.col("y.doc_id"))
         & (F.col("x.component") != F.col("y.component"))
-        & (100 * F.least("x.n_shingles", "y.n_shingles") >= percent * F.greatest("x.n_shingles", "y.n_shingles"))
-        & (differing <= (100 - percent) * BIT_WORDS * 64 // 200 + SLACK_BITS)
+        & _may_link(percent)
     )
-    more = rest.alias("x").join(rest.alias("y"), may_link).select(F.col("x.doc_id").alias("u"), F.col("y.doc_id").alias("v"))
+    more = rest.alias("x").join(rest.alias("y"), across).select(F.col("x.doc_id").alias("u"), F.col("y.doc_id").alias("v"))
     nodes = connected_components(links.union(confirmed(more)))
 
-    groups = classes.join(nodes, F.col("class_id") == F.col("node"), "left").select(
-        "content", F.coalesce("component", "class_id").alias("component_id")
+    groups = classes.join(nodes, F.col("doc_id") == F.col("node"), "left").select(
+        "content", F.coalesce("component", "doc_id").alias("component_id")
     )
     return sketches.join(groups, "content", "left").select(
         "doc_id",
