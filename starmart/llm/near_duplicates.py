@@ -2,9 +2,10 @@
 
 Documents with equal shingle sets collapse into one class first, so copies cost
 one row each. Class representatives that share a band are linked to the
-smallest one of their band, which stays linear in the band's size. Whatever
-still lies in different components of a shared band is then compared through
-bit signatures inside the join, and only pairs that may reach the threshold leave it.
+smallest one of their band, then to a few drawn ones, which stays linear in the
+band's size. Whatever still lies in different components of a shared band is
+then compared through bit signatures inside the join, and only pairs that may
+reach the threshold leave it.
 Every link is confirmed on full shingle sets.
 """
 
@@ -21,6 +22,7 @@ from starmart.session import freeze, new_run_dir
 WORDS = 5
 BANDS, ROWS = 32, 4  # a pair at similarity 0.75 misses every band once in 190,000 times
 MINIMA = BANDS * ROWS
+PIVOTS = 8  # members drawn from a band that the others are compared with before all remaining pairs are
 SIGNATURE = MINIMA // 32  # 64-bit words that hold two bits of every minimum
 LOW_BITS = 0x5555555555555555  # the lower bit of each pair of bits
 
@@ -158,15 +160,27 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
             pairs = pairs.join(sets.select(F.col("doc_id").alias(end), F.col("found").alias(f"found_{end}")), end)
         return freeze(pairs.mapInPandas(_confirm(percent), "u long, v long").distinct())
 
-    first = buckets.where("doc_id <> v").select(F.col("doc_id").alias("u"), "v").distinct()
-    first = first.join(signatures.alias("x"), F.col("u") == F.col("x.doc_id")).join(signatures.alias("y"), F.col("v") == F.col("y.doc_id"))
-    links = confirmed(first.where(_may_link(percent)).select("u", "v"))
-    nodes = connected_components(links)
-    placed = buckets.join(nodes, F.col("doc_id") == F.col("node"), "left").select(
-        "key", "doc_id", F.coalesce("component", "doc_id").alias("component")
-    )
-    apart = placed.groupBy("key").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a <> b")
-    rest = placed.join(apart.select("key"), "key", "left_semi").join(signatures, "doc_id")
+    def compared(pairs: DataFrame) -> DataFrame:
+        pairs = pairs.distinct().join(signatures.alias("x"), F.col("u") == F.col("x.doc_id"))
+        pairs = pairs.join(signatures.alias("y"), F.col("v") == F.col("y.doc_id"))
+        return confirmed(pairs.where(_may_link(percent)).select("u", "v"))
+
+    def divided(links: DataFrame) -> DataFrame:
+        """Members, with their components, of the bands that hold more than one component."""
+        nodes = connected_components(links)
+        placed = buckets.join(nodes, F.col("doc_id") == F.col("node"), "left").select(
+            "key", "doc_id", F.coalesce("component", "doc_id").alias("component")
+        )
+        apart = placed.groupBy("key").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a <> b")
+        return written(placed.join(apart.select("key"), "key", "left_semi"), "divided-bands")
+
+    links = compared(buckets.where("doc_id <> v").select(F.col("doc_id").alias("u"), "v"))
+    rest = divided(links)
+    drawn = [F.min(F.struct(F.xxhash64("doc_id", F.lit(i)), "doc_id", "component")) for i in range(PIVOTS)]
+    pivots = rest.groupBy("key").agg(F.array_distinct(F.array(*drawn)).alias("pivots"))
+    turns = rest.join(pivots, "key").select("doc_id", "component", F.explode("pivots").alias("p")).where("component <> p.component")
+    links = links.union(compared(turns.select(F.greatest("doc_id", "p.doc_id").alias("u"), F.least("doc_id", "p.doc_id").alias("v"))))
+    rest = divided(links).join(signatures, "doc_id")
     across = (
         (F.col("x.key") == F.col("y.key"))
         & (F.col("x.doc_id") > F.col("y.doc_id"))
