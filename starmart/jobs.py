@@ -23,7 +23,7 @@ from starmart.operators.checks import check_not_null as find_nulls
 from starmart.operators.checks import check_primary_key as find_key_clashes
 from starmart.operators.checks import check_values
 from starmart.operators.quality import conflicting_versions, day_over_day_new, exact_copies
-from starmart.plans import daily, dashboards, flat, staged, staged_reports
+from starmart.plans import daily, dashboards, flat, history, staged, staged_reports
 from starmart.plans.daily import DailyStar
 from starmart.plans.staged import StagedStar
 from starmart.schemas import ANIMAL_ID_WIDTH, RAW_COLUMNS, WAREHOUSE_TABLES
@@ -35,6 +35,7 @@ from starmart.streaming.snapshot_stream import snapshot_stream_load as run_snaps
 EXPORT = "outcome_export"
 SNAPSHOTS = "outcome_snapshots"
 STORED = ("stored_animals", "stored_types", "stored_sex", "stored_dates")
+BEFORE_SNAPSHOTS = dt.date(1970, 1, 1)  # the run date of history loaded before daily runs start
 
 _built: dict[tuple, str] = {}
 
@@ -393,16 +394,33 @@ def snapshot_stream_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return star.table("dim_animals")
 
 
-def initial_history_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Seed an empty daily star from the whole export as one batch; returns the animals."""
-    raw = _export(spark, tables_dir)
-    last = raw.select(F.max(parse_timestamp(rename_headers(raw)["datetime"]))).first()[0]
-    ds = (last.date() + dt.timedelta(days=1)) if last else dt.date(1970, 1, 1)
+def initial_history_load(spark: SparkSession, tables_dir: str, ds: dt.date = BEFORE_SNAPSHOTS) -> DataFrame:
+    """Seed an empty daily star from the whole export as one batch; returns the animals.
+
+    The batch is dated ``ds``, before any snapshot, so the first daily run replaces its fact.
+    """
     star = DailyStar(TableStore(spark, new_run_dir(spark, "history")))
-    star.load_snapshots(rename_headers(raw).withColumn("ds", F.lit(ds)))
+    star.load_snapshots(rename_headers(_export(spark, tables_dir)).withColumn("ds", F.lit(ds)))
     return star.table("dim_animals")
 
 
+def outcome_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every event of the export and all snapshots once, in its latest wording, as a written table."""
+    path = new_run_dir(spark, "outcome-history")
+    history.outcome_history(_export(spark, tables_dir), _snapshots(spark, tables_dir)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def monthly_outcome_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each outcome type per month and animal type, beside the same month a year before."""
+    return history.monthly_outcome_mix(outcome_history(spark, tables_dir))
+
+
+def adoption_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Adopted animals that came back into care, by adoption year and animal type."""
+    return history.adoption_returns(_export(spark, tables_dir), _snapshots(spark, tables_dir))
+
+
 def quarantined_lines(spark: SparkSession, tables_dir: str, ds=None) -> DataFrame:
     """Lines of a run date the daily load refused, with every reason, for feed repair."""
     star, ds = daily_run(spark, tables_dir, ds)

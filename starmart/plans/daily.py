@@ -314,14 +314,14 @@ class DailyStar:
             if one_day:
                 self.store.write_handoff(name, df.drop("ds"), days[0])
             else:
-                self.store.write_handoffs(name, df)
+                self.store.write_handoffs(name, df, days)
 
         def write_codes() -> None:
             # The outcome code table is the same fixed 11 rows for every run date.
             if one_day:
                 self.store.write_handoff("dim_outcome_types", outcome_codes(self.spark), days[0])
             else:
-                self.store.write_handoffs("dim_outcome_types", outcome_codes_per_day(prep))
+                self.store.write_handoffs("dim_outcome_types", outcome_codes_per_day(prep), days)
 
         day_rows = handoff_dim_dates(prep.drop("ds")).select(*DATE_COLUMNS)
         stored_animals = self.store.read("dim_animals")

@@ -42,7 +42,7 @@ def flat_clean_export(
     spark: SparkSession,
     raw: DataFrame,
     target: str,
-    multiline: bool = False,
+    multiline: bool = True,
     index: bool = False,
 ) -> DataFrame:
     """Write the flat clean of ``raw`` as one headed CSV folder and return what reads back.
@@ -50,7 +50,8 @@ def flat_clean_export(
     By default no index column is written. With ``index`` a first column
     ``index`` numbers the lines 0.. in arrival (``seq``) order, computed with
     distributed dense keys. Leading and trailing spaces, quotes, commas, tabs
-    and Unicode survive the round trip; empty fields read back as null.
+    and Unicode survive the round trip, as do line breaks unless ``multiline``
+    is off; empty fields read back as null.
     """
     rows = flat_clean(raw)
     columns = FLAT_COLUMNS

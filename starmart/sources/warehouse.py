@@ -75,10 +75,11 @@ class TableStore:
         """
         df.write.mode("overwrite").parquet(self.handoff_path(name, ds))
 
-    def write_handoffs(self, name: str, df: DataFrame) -> None:
+    def write_handoffs(self, name: str, df: DataFrame, days: Sequence[dt.date]) -> None:
         """Write several run dates of a hand-off table (column ``ds``) at once.
 
-        Dynamic partition overwrite replaces exactly the dates present in ``df``.
+        Dynamic partition overwrite replaces the dates present in ``df``; those of
+        ``days`` without rows are replaced by an empty table.
         """
         (
             df.write.mode("overwrite")
@@ -86,6 +87,9 @@ class TableStore:
             .partitionBy("ds")
             .parquet(self.handoff_path(name))
         )
+        present = {r.ds for r in df.select("ds").distinct().collect()}
+        for day in sorted(set(days) - present):
+            self.write_handoff(name, df.where("false").drop("ds"), day)
 
     def read_handoff(self, name: str, ds=None, schema: str | None = None) -> DataFrame:
         """Read a hand-off table (all dates, or one).

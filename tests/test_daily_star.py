@@ -125,6 +125,17 @@ def test_quarantine_reasons(spark):
     assert star.table("fct_outcomes").count() == 0
 
 
+def test_corrected_rerun_of_several_days_clears_old_quarantine(spark):
+    star = _empty_star(spark, "golden-corrected")
+    days = snapshot_lines(spark, D1).unionByName(snapshot_lines(spark, dt.date(2023, 11, 2)))
+    # A made-up unknown label on the first day, corrected in the second run.
+    wrong = (F.col("seq") == 1) & (F.col("ds") == F.lit(D1))
+    star.load_snapshots(days.withColumn("Outcome Type", F.when(wrong, F.lit("Lost")).otherwise(F.col("Outcome Type"))))
+    assert [r.quarantined for r in star.load_history().orderBy("ds").collect()] == [1, 0]
+    star.load_snapshots(days)
+    assert [(r.kept, r.quarantined) for r in star.load_history().orderBy("ds").collect()] == [(12, 0), (12, 0)]
+
+
 def test_categorical_code_and_zipped_views(spark):
     prep = daily.prepare_outcomes(snapshot_lines(spark))
     codes = dict(daily.sorted_type_codes(prep).collect())
