@@ -37,15 +37,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_unknown_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without a language: no text, no letter, or words that point nowhere.
+    """Drop documents without a language: no text, no letter, or words unlike those of every labelled language.
 
     Without a single labelled document no language is known and all documents stay.
     """
-    field = fit_languages(docs)
+    field = fit_languages(docs, reject_foreign=True)
     if field is None:
         return docs
-    even = 1 / len(field.labels)
-    return _without(docs, predict_languages(docs, field).where((F.col("lang_pred") == UNKNOWN) | (F.col("score") < even)))
+    return _without(docs, predict_languages(docs, field).where(F.col("lang_pred") == UNKNOWN))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -18,10 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 WORD = re.compile(r"[^\W\d_]+")
+WHOLE_WORD = re.compile(r"\b[^\W\d_]+\b")  # not the letters inside codes such as 3fa9c
 BUCKETS = 1 << 16
 SPAN, SPANS = 25, 8  # words of one text in a row, and such spans in a training sequence
 STEPS = 40
 UNKNOWN = "und"
+TRIGRAMS = 1 << 18
 
 
 @functools.lru_cache(1 << 18)
@@ -38,11 +40,87 @@ def _features(word: str) -> list[int]:
     return list(map(_bucket, set(found)))
 
 
+def _letters(words) -> np.ndarray:
+    """Code points of the words, with a space around each."""
+    return np.frombuffer(f" {' '.join(words)} ".encode("utf-32-le", "surrogatepass"), dtype="<u4")
+
+
+def _trigrams(codes: np.ndarray) -> np.ndarray:
+    """A bucket for the three letters from every place on."""
+    mixed = (codes[:-2] * np.uint32(0x9E3779B1) + codes[1:-1]) * np.uint32(0x85EBCA77) + codes[2:]
+    return (mixed * np.uint32(0xC2B2AE3D)) >> np.uint32(14)
+
+
+class WordEvidence:
+    """How much the words of a text look like learned words rather than letters drawn at random.
+
+    A word's evidence is the mean log ratio of its letter trigrams in labelled
+    texts and in the same texts with their letters shuffled; a trigram that is in neither
+    speaks for chance. A text is foreign if the mean of its distinct words lies further
+    below the usual one of its language than their number explains. How far is
+    measured on labelled texts that were not counted, so that such texts stay.
+    """
+
+    def __init__(self, texts: list[str], labels: np.ndarray, languages: int):
+        words = [list(dict.fromkeys(WHOLE_WORD.findall(t.lower()))) for t in texts]
+        labels = labels[[bool(w) for w in words]]
+        words = [w for w in words if w]
+        half = np.zeros(len(words), dtype=int)
+        for y in range(languages):
+            half[labels == y] = np.arange((labels == y).sum()) % 2
+        means, spreads, sizes = np.zeros(len(words)), np.zeros(len(words)), np.array([len(w) for w in words])
+        for h in (0, 1):
+            self._count([w for w, own in zip(words, half, strict=True) if own != h])
+            for i in np.flatnonzero(half == h):
+                found = self._of_words(words[i])
+                means[i], spreads[i] = found.mean(), found.var()
+        self._count(words)
+        # A language with a single text has no other to be measured on, so nothing is foreign to it.
+        self.usual = np.array([np.median(means[labels == y]) if (labels == y).sum() > 1 else -np.inf for y in range(languages)])
+        measured = np.isfinite(self.usual[labels])
+        low = self.usual[labels[measured]] - means[measured]
+        self.within, self.between, self.most = 1e-3, 1e-3, 8.0
+        if len(low):
+            self.within += np.average(spreads[measured], weights=sizes[measured])
+            self.between += 2.2 * np.median(np.abs(low)) ** 2  # the variance, untouched by a few odd texts
+            self.most = max(self.most, 2 * np.quantile(low / self._deviation(sizes[measured]), 0.99))
+
+    def _count(self, words: list[list[str]]) -> None:
+        codes = _letters(w for text in words for w in text)
+        shuffled, letters = codes.copy(), codes != ord(" ")
+        shuffled[letters] = np.random.default_rng(5).permutation(codes[letters])
+        real, chance = (np.bincount(_trigrams(c), minlength=TRIGRAMS) for c in (codes, shuffled))
+        self.ratios = np.log((real + 0.1) / (chance + 1.0))
+
+    def _of_words(self, words: list[str]) -> np.ndarray:
+        codes = _letters(words)
+        starts = np.flatnonzero(codes[:-2] == ord(" "))
+        return np.add.reduceat(self.ratios[_trigrams(codes)], starts) / np.diff(np.append(starts, len(codes) - 1))
+
+    def _deviation(self, words):
+        """How far the mean of so many words usually lies from that of its language."""
+        return np.sqrt(self.within / words + self.between)
+
+    def foreign(self, text: str, words: list[str], label: int) -> bool:
+        """Whether a text, given with its words, is too unlike those of its most likely language."""
+
+        def too_low(words):
+            words = list(dict.fromkeys(words))
+            return self.usual[label] - self._of_words(words).mean() > self.most * self._deviation(len(words))
+
+        # Letters inside codes look random, so what they made foreign is judged again without them.
+        return bool(too_low(words) and too_low(WHOLE_WORD.findall(text.lower()) or words))
+
+
 class LanguageField:
-    """The random field: ``labels``, a weight per feature and label, and transitions."""
+    """The random field: ``labels``, a weight per feature and label, and transitions.
+
+    With ``evidence``, texts in none of the languages can be told.
+    """
 
     def __init__(self, labels: list[str]):
         self.labels = labels
+        self.evidence: WordEvidence | None = None
         self.weights = np.zeros((BUCKETS, len(labels)))
         self.transitions = np.zeros((len(labels), len(labels)))
 
@@ -126,10 +204,11 @@ class LanguageField:
         return [c[:n] for c, n in zip(chances, lengths, strict=True)]
 
 
-def fit_languages(labelled: DataFrame, most_rows: int = 800) -> LanguageField | None:
+def fit_languages(labelled: DataFrame, most_rows: int = 800, reject_foreign: bool = False) -> LanguageField | None:
     """Fit the field on (text, lang) rows, ``most_rows`` of them at most, chosen by a hash of the text.
 
     Rows without text or language are ignored; with none left there is no field.
+    With ``reject_foreign`` the field also learns to tell texts in none of the languages.
     """
     rows = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("text", "lang")
     sample = rows.orderBy(F.xxhash64("text"), "lang").limit(most_rows).collect()
@@ -137,7 +216,11 @@ def fit_languages(labelled: DataFrame, most_rows: int = 800) -> LanguageField |
         return None
     labels = sorted({r.lang for r in sample})
     texts = [WORD.findall(r.text.lower()) for r in sample]
-    return LanguageField(labels).fit(texts, np.array([labels.index(r.lang) for r in sample]))
+    truth = np.array([labels.index(r.lang) for r in sample])
+    field = LanguageField(labels).fit(texts, truth)
+    if reject_foreign:
+        field.evidence = WordEvidence([r.text for r in sample], truth, len(labels))
+    return field
 
 
 def predict_languages(docs: DataFrame, field: LanguageField | None) -> DataFrame:
@@ -145,8 +228,8 @@ def predict_languages(docs: DataFrame, field: LanguageField | None) -> DataFrame
 
     The language with the greatest share is predicted, and that share is the
     score. Texts that are null or have no letter are ``und`` with score 0, as is
-    every text when there is no field. Repeated rows are each predicted; other
-    columns are ignored.
+    every text when there is no field, and texts in no learned language when the
+    field can tell them. Repeated rows are each predicted; other columns are ignored.
     """
 
     def predicted(batches):
@@ -154,15 +237,19 @@ def predict_languages(docs: DataFrame, field: LanguageField | None) -> DataFrame
         for batch in batches:
             names, scores, shares = [UNKNOWN] * len(batch), np.zeros(len(batch)), [{} for _ in range(len(batch))]
 
-            def label(group, names=names, scores=scores, shares=shares):
-                for (i, _), chances in zip(group, field.label_words([w for _, w in group], known), strict=True):
+            texts = batch["text"].fillna("")
+
+            def label(group, texts=texts, names=names, scores=scores, shares=shares):
+                for (i, words), chances in zip(group, field.label_words([w for _, w in group], known), strict=True):
                     share = chances.mean(axis=0)
                     best = int(share.argmax())
+                    if field.evidence and field.evidence.foreign(texts.iloc[i], words, best):
+                        continue
                     names[i], scores[i] = field.labels[best], min(1.0, share[best])
                     shares[i] = dict(zip(field.labels, share.tolist(), strict=True))
 
             if field is not None:
-                texts, group = batch["text"].fillna(""), []
+                group = []
                 for i in np.argsort(texts.str.len().to_numpy(), kind="stable"):  # like lengths need little padding
                     words = WORD.findall(texts.iloc[i].lower())
                     if words:

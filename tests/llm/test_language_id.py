@@ -37,6 +37,17 @@ def test_words_of_switched_text(spark):
     assert (labels == np.repeat([0, 1], 30)).mean() > 0.95
 
 
+def test_tells_texts_in_no_learned_language(spark):
+    rng = random.Random(6)
+    rows = [(i, _text(rng, "ab"[i % 2], rng.randint(3, 90)), "ab"[i % 2], None) for i in range(200)]
+    field = fit_languages(spark.createDataFrame(rows[:100], SCHEMA), reject_foreign=True)
+    # Made up for the test: random letters, another script, and a code inside a learned language.
+    noise = " ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.randint(2, 9))) for _ in range(40))
+    texts = {1000: noise, 1001: "Все люди рождаются свободными и равными", 1002: "5fa9bc07dd1ce8fab3ced9 " + _text(rng, "a", 12)}
+    found = predict_languages(spark.createDataFrame([*rows, *((i, t, None, None) for i, t in texts.items())], SCHEMA), field).collect()
+    assert {r.doc_id for r in found if r.lang_pred == "und"} == {1000, 1001}
+
+
 def test_marginals_equal_enumeration():
     field = LanguageField(["a", "b"])
     rng = np.random.default_rng(1)
