@@ -14,7 +14,7 @@ import re
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 WORD = re.compile(r"[^\W\d_]+")
@@ -22,6 +22,7 @@ WHOLE_WORD = re.compile(r"\b[^\W\d_]+\b")  # not the letters inside codes such a
 BUCKETS = 1 << 16
 SPAN, SPANS = 25, 8  # words of one text in a row, and such spans in a training sequence
 STEPS = 40
+LEAST_TEXTS = 20  # different texts per language to learn from, where there are so many
 UNKNOWN = "und"
 TRIGRAMS = 1 << 18
 
@@ -205,13 +206,19 @@ class LanguageField:
 
 
 def fit_languages(labelled: DataFrame, most_rows: int = 800, reject_foreign: bool = False) -> LanguageField | None:
-    """Fit the field on (text, lang) rows, ``most_rows`` of them at most, chosen by a hash of the text.
+    """Fit the field on (text, lang) rows, so that every language in them is learned.
 
-    Rows without text or language are ignored; with none left there is no field.
+    Each language gives the same number of different texts at most, the first by
+    a hash: its part of ``most_rows``, but never fewer than LEAST_TEXTS. Rows without text or language are ignored; with none left there is no field.
     With ``reject_foreign`` the field also learns to tell texts in none of the languages.
     """
-    rows = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("text", "lang")
-    sample = rows.orderBy(F.xxhash64("text"), "lang").limit(most_rows).collect()
+    rows = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("text", "lang", F.xxhash64("text").alias("hash"))
+    languages = rows.select("lang").distinct().count()
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
+    most = max(LEAST_TEXTS, most_rows // max(1, languages))
+    # Only hashes are shuffled; the texts of the chosen ones are fetched afterwards, once each.
+    chosen = rows.select("lang", "hash").distinct().withColumn("place", place).where(F.col("place") <= most).drop("place")
+    sample = rows.join(F.broadcast(chosen), ["lang", "hash"]).dropDuplicates(["lang", "hash"]).orderBy("hash", "lang").collect()
     if not sample:
         return None
     labels = sorted({r.lang for r in sample})

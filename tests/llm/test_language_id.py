@@ -37,6 +37,16 @@ def test_words_of_switched_text(spark):
     assert (labels == np.repeat([0, 1], 30)).mean() > 0.95
 
 
+def test_learns_a_rare_language_despite_copies(spark):
+    rng = random.Random(3)
+    texts = [_text(rng, "a", 30) for _ in range(1500)]
+    rows = [(i, t, "a", None) for i, t in enumerate(texts)] + [(i, t, "a", None) for t in texts[:5] for i in range(400)]
+    field = fit_languages(spark.createDataFrame([*rows, (-1, _text(rng, "b", 30), "b", None)], SCHEMA), most_rows=100)
+    assert field.labels == ["a", "b"]
+    docs = spark.createDataFrame([(1, _text(rng, "a", 30), None, None), (2, _text(rng, "b", 30), None, None)], SCHEMA)
+    assert {r.doc_id: r.lang_pred for r in predict_languages(docs, field).collect()} == {1: "a", 2: "b"}
+
+
 def test_tells_texts_in_no_learned_language(spark):
     rng = random.Random(6)
     rows = [(i, _text(rng, "ab"[i % 2], rng.randint(3, 90)), "ab"[i % 2], None) for i in range(200)]
