@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-WORD = re.compile(r"[^\W\d_]+")
+WORD = re.compile(r"[^\W\d_]{1,40}")  # longer runs, as in scripts without spaces, are read piece by piece
 WHOLE_WORD = re.compile(r"\b[^\W\d_]+\b")  # not the letters inside codes such as 3fa9c
 BUCKETS = 1 << 16
 SPAN, SPANS = 25, 8  # words of one text in a row, and such spans in a training sequence
@@ -33,10 +33,9 @@ def _bucket(feature: str) -> int:
 
 
 def _features(word: str) -> list[int]:
-    """Buckets of a word's lexicon entry, affixes and letter n-grams (of its ends, if it is very long)."""
-    w = word if len(word) <= 40 else word[:20] + word[-20:]
-    found = ["=" + w, *("<" + w[:k] for k in (1, 2, 3)), *(">" + w[-k:] for k in (1, 2, 3))]
-    marked = f" {w} "
+    """Buckets of a word's lexicon entry, affixes and letter n-grams."""
+    found = ["=" + word, *("<" + word[:k] for k in (1, 2, 3)), *(">" + word[-k:] for k in (1, 2, 3))]
+    marked = f" {word} "
     found += [marked[i : i + n] for n in (1, 2, 3) for i in range(len(marked) - n + 1)]
     return list(map(_bucket, set(found)))
 

@@ -30,6 +30,13 @@ def test_new_and_odd_texts(spark):
     assert all(0 <= r.score <= 1 for r in rows)
 
 
+def test_reads_the_middle_of_a_long_run(spark):
+    rng, field = _train(spark)
+    text = "thering" * 6 + _text(rng, "b", 200).replace(" ", "") + "thering" * 6
+    docs = spark.createDataFrame([(1, text, None, None)], SCHEMA)
+    assert predict_languages(docs, field).first().lang_pred == "b"
+
+
 def test_words_of_switched_text(spark):
     rng, field = _train(spark)
     words = WORD.findall(_text(rng, "a", 30) + " " + _text(rng, "b", 30))
