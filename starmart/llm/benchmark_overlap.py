@@ -4,7 +4,8 @@ An item of m characters that appears with at most e edits keeps at least
 m - q + 1 - q*e of its q-grams, all within e + 1 neighbouring diagonals (place
 in the document minus place in the item). So q-gram hits are counted in
 overlapping bands of diagonals, bands that reach the bound are kept, and
-a banded alignment gives each one's exact number of edits.
+a banded alignment gives each one's exact number of edits. Long items are also
+searched for in overlapping windows, so that a quoted part is found.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from starmart.llm.tokenizing import groups
 Q = 8
 ONE = 1 << 40  # an edit, in values that also carry where an alignment starts
 BLOCK_CHARS = 4_000_000  # benchmark text searched for in one pass over the documents
+WINDOW, STEP = 50, 10  # words of a window of a long item, and from one window to the next
 SEPARATOR = "\n"
 
 
@@ -42,10 +44,27 @@ def _grams(codes: np.ndarray) -> np.ndarray:
     return found ^ (found >> np.uint64(29))
 
 
+def _windows(text: str) -> list[tuple[int, str]]:
+    """Start and text of each window of a normalised item; none if it is no longer than one."""
+    starts = [0, *(m.end() for m in re.finditer(" ", text))]
+    if len(starts) <= WINDOW:
+        return []
+    ends = [*(s - 1 for s in starts[1:]), len(text)]
+    first = [*range(0, len(starts) - WINDOW, STEP), len(starts) - WINDOW]
+    return [(starts[i], text[starts[i] : ends[i + WINDOW - 1]]) for i in first]
+
+
 class BenchmarkIndex:
-    """The q-grams of a block of normalised items, and the edits each item may have."""
+    """The q-grams of a block of normalised items and their windows, and the edits each may have.
+
+    Windows follow all whole items; ``whole`` is the place of the item each belongs to.
+    """
 
     def __init__(self, items: list[tuple[object, str]], edit_percent: int):
+        parts = [(n, start, t) for n, (_, text) in enumerate(items) for start, t in _windows(text)]
+        self.whole = [*range(len(items)), *(n for n, _, _ in parts)]
+        self.offsets = [*(0 for _ in items), *(start for _, start, _ in parts)]
+        items = [*items, *((items[n][0], t) for n, _, t in parts)]
         self.ids = [i for i, _ in items]
         self.texts = [t for _, t in items]
         self.codes = [_codes(t) for t in self.texts]
@@ -104,7 +123,10 @@ class BenchmarkIndex:
         return edits, diagonal + start, diagonal + len(wanted) + end
 
     def search(self, texts: list[str]):
-        """Yield (text number, item id, edits, start, end), the best place of each item in each text."""
+        """Yield (text number, item id, edits, start, end, item start, item end).
+
+        That is the best place of each item in each text, or of each of its windows where only parts are found.
+        """
         starts = np.cumsum([0, *(len(t) + 1 for t in texts)])
         codes = _codes(SEPARATOR.join(texts))
         best: dict[tuple[int, int], tuple[int, int, int]] = {}
@@ -112,7 +134,7 @@ class BenchmarkIndex:
             middle = min(max(0, diagonal + len(self.codes[item]) // 2), len(codes) - 1)
             # A band may touch two texts; the middle of the item lies in one of them or at its edge.
             for text in {int(np.searchsorted(starts, m, side="right")) - 1 for m in (middle, max(0, middle - len(self.codes[item]) // 2), min(len(codes) - 1, middle + len(self.codes[item]) // 2))}:
-                if best.get((text, item), (1,))[0] == 0:
+                if best.get((text, item), (1,))[0] == 0 or (self.whole[item] != item and (text, self.whole[item]) in best):
                     continue
                 own, inside = codes[starts[text] : starts[text + 1] - 1], diagonal - int(starts[text])
                 size, reach = len(self.codes[item]), 2 * (int(self.edits[item]) + 1)
@@ -121,7 +143,8 @@ class BenchmarkIndex:
                 if found[0] <= self.edits[item]:
                     best[text, item] = min(found, best.get((text, item), found))
         for (text, item), (edits, start, end) in best.items():
-            yield text, self.ids[item], edits, max(0, start), min(end, len(texts[text]))
+            offset = self.offsets[item]
+            yield text, self.ids[item], edits, max(0, start), min(end, len(texts[text])), offset, offset + len(self.codes[item])
 
 
 def _blocks(benchmark: DataFrame):
@@ -131,7 +154,7 @@ def _blocks(benchmark: DataFrame):
         text = normalise(row.text)
         if len(text) >= Q:
             block.append((row.item_id, text))
-            size += len(text)
+            size += len(text) + sum(len(t) for _, t in _windows(text))
         if size >= BLOCK_CHARS:
             yield block
             block, size = [], 0
@@ -140,18 +163,21 @@ def _blocks(benchmark: DataFrame):
 
 
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, edit_percent: int = 10) -> DataFrame:
-    """Per document and item found in it: doc_id, item_id, edits, start, end.
+    """Per document and item found in it: doc_id, item_id, edits, start, end, item_start, item_end.
 
     An item is found where its normalised text appears with edits of at most
     ``edit_percent`` of its length; the place with the fewest edits is given, in
-    characters of the normalised document. Items shorter than Q characters or
+    characters of the normalised document. Where an item of more than WINDOW words
+    is not found as a whole, each of its windows found gives a row; item_start and
+    item_end tell which characters of the normalised item it holds. So every
+    quote of WINDOW + STEP - 1 words is found. Items shorter than Q characters or
     null are too short to tell and are not searched for. Null and empty texts
     hold no item. Rows repeated under one doc_id, or without one, each report
     their own. Other columns are ignored. A benchmark beyond BLOCK_CHARS takes
     one pass over the documents per block, so its size is never a task's.
     """
     item_type = benchmark.schema["item_id"].dataType.simpleString()
-    schema = f"doc_id long, item_id {item_type}, edits int, start int, end int"
+    schema = f"doc_id long, item_id {item_type}, edits int, start int, end int, item_start int, item_end int"
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     found = docs.sparkSession.createDataFrame([], schema)
     for block in _blocks(benchmark):
@@ -164,7 +190,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, edit_percent: in
                     for i, *match in index.search([normalise(t) for t in group]):
                         rows.append((batch["doc_id"].iloc[at + i], *match))
                     at += len(group)
-                yield pd.DataFrame(rows, columns=["doc_id", "item_id", "edits", "start", "end"])
+                yield pd.DataFrame(rows, columns=["doc_id", "item_id", "edits", "start", "end", "item_start", "item_end"])
 
         found = found.union(docs.mapInPandas(searched, schema))
     return found

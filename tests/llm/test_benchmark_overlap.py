@@ -50,6 +50,21 @@ def test_equals_plain_search(spark):
     assert (exact.start, exact.end) == (0, len(items[0]))
 
 
+def test_finds_a_quoted_part_of_a_long_item(spark):
+    rng = random.Random(5)
+    item = _words(rng, 140)
+    words = item.split()
+    half = _edited(rng, " ".join(words[:70]), 5)
+    texts = {1: _words(rng, 30) + " " + half, 2: " ".join(words[75:]) + " " + _words(rng, 30), 3: item, 4: _words(rng, 200)}
+    docs = spark.createDataFrame([(d, t, "x", "x") for d, t in texts.items()], DOCS)
+    rows = find_benchmark_items(docs, spark.createDataFrame([(7, item, "x")], ITEMS)).collect()
+    assert {r.doc_id for r in rows} == {1, 2, 3}
+    assert [(r.item_start, r.item_end) for r in rows if r.doc_id == 3] == [(0, len(item))]
+    exact = [r for r in rows if r.doc_id == 2 and r.edits == 0]
+    assert exact
+    assert all(texts[2][r.start : r.end] == item[r.item_start : r.item_end] for r in exact)
+
+
 def test_empty_tables(spark):
     docs, items = spark.createDataFrame([], DOCS), spark.createDataFrame([], ITEMS)
     assert find_benchmark_items(docs, items).collect() == []
