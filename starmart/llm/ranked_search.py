@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from starmart.session import new_run_dir
 
 SHARD_DOCUMENTS = 1 << 14  # a shard ends at so many documents
-SHARD_TERMS = 1 << 22  # or at so many term occurrences
+SHARD_TERMS = 1 << 21  # or at so many term occurrences
 ITEM_BLOCK = 4096  # items searched together in one task
 BLOCK = 512  # documents between two looks at the long lists' maxima
 LONG_SHARE = 16  # lists with at least one document in so many count as long
