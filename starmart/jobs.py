@@ -11,6 +11,7 @@ read it for as long as its input files stay unchanged.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,11 +25,21 @@ from starmart.operators.checks import check_primary_key as find_key_clashes
 from starmart.operators.checks import check_values
 from starmart.operators.quality import conflicting_versions, day_over_day_new, exact_copies
 from starmart.plans import daily, dashboards, flat, history, staged, staged_reports
+from starmart.plans import weekly_animals as weekly
 from starmart.plans.daily import DailyStar
+from starmart.plans.running_totals import RunningTotals
 from starmart.plans.staged import StagedStar
 from starmart.schemas import ANIMAL_ID_WIDTH, RAW_COLUMNS, WAREHOUSE_TABLES
-from starmart.session import new_run_dir
-from starmart.sources.feeds import clean_feed, read_feed, read_table, snapshot_scan, table_path
+from starmart.session import checkpoint_root, file_system, new_run_dir, written
+from starmart.sources.feeds import (
+    clean_feed,
+    read_csv_export,
+    read_feed,
+    read_landed_snapshots,
+    read_table,
+    snapshot_scan,
+    table_path,
+)
 from starmart.sources.warehouse import TableStore, create_warehouse_tables as declare_tables
 from starmart.streaming.snapshot_stream import snapshot_stream_load as run_snapshot_stream
 
@@ -40,17 +51,27 @@ BEFORE_SNAPSHOTS = dt.date(1970, 1, 1)  # the run date of history loaded before
 _built: dict[tuple, str] = {}
 
 
-def _key(spark: SparkSession, tables_dir: str, tables: tuple[str, ...], *parts) -> tuple:
-    """What a built warehouse depends on: the session, and each input file's path, length and time."""
-    sc = spark.sparkContext
+def _files(spark: SparkSession, tables_dir: str, tables: tuple[str, ...]) -> tuple:
+    """Path, length and time of each input file."""
     files = []
     for table in tables:
-        path = sc._jvm.org.apache.hadoop.fs.Path(table_path(tables_dir, table))
-        listing = path.getFileSystem(sc._jsc.hadoopConfiguration()).listFiles(path, True)
+        fs, path = file_system(spark, table_path(tables_dir, table))
+        listing = fs.listFiles(path, True)
         while listing.hasNext():
             f = listing.next()
             files.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
-    return (sc.applicationId, tuple(sorted(files)), *parts)
+    return tuple(sorted(files))
+
+
+def _key(spark: SparkSession, tables_dir: str, tables: tuple[str, ...], *parts) -> tuple:
+    """What a warehouse built once per session depends on."""
+    return (spark.sparkContext.applicationId, _files(spark, tables_dir, tables), *parts)
+
+
+def lasting_warehouse(spark: SparkSession, tables_dir: str, label: str) -> TableStore:
+    """The warehouse that later sessions continue: one per table folder, stored dimension rows and label."""
+    start = hashlib.sha256(repr(_files(spark, tables_dir, STORED)).encode()).hexdigest()[:16]
+    return TableStore(spark, f"{checkpoint_root(spark)}/starmart/kept/{label}-{start}")
 
 
 def _export(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -272,7 +293,14 @@ def _least_ds(spark: SparkSession, tables_dir: str) -> dt.date:
 
 def seeded_daily_star(spark: SparkSession, tables_dir: str, label: str) -> DailyStar:
     """A new daily star holding the stored dimension rows of the table folder."""
-    star = DailyStar(TableStore(spark, new_run_dir(spark, label)))
+    return continued_daily_star(TableStore(spark, new_run_dir(spark, label)), tables_dir)
+
+
+def continued_daily_star(store: TableStore, tables_dir: str) -> DailyStar:
+    """The daily star in ``store`` as the last run left it; a new one starts with the stored dimension rows."""
+    star, spark = DailyStar(store), store.spark
+    if store.version():
+        return star
     return star.seed(
         read_table(spark, tables_dir, "stored_animals"),
         read_table(spark, tables_dir, "stored_types"),
@@ -385,15 +413,87 @@ def snapshot_backfill(spark: SparkSession, tables_dir: str, start=None, end=None
     return star.table("dim_type")
 
 
-def snapshot_stream_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stream the landed snapshots into a daily star; returns the final animal dimension."""
-    star = seeded_daily_star(spark, tables_dir, "stream")
+def snapshot_stream_load(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Stream the snapshots that arrived since the last call into a lasting daily star; returns its animals.
+
+    ``warehouse`` is its folder (default: one kept for the table folder).
+    """
+    store = TableStore(spark, warehouse) if warehouse else lasting_warehouse(spark, tables_dir, "stream")
+    star = continued_daily_star(store, tables_dir)
     # A file stream watches a folder or a glob; the bracket matches the one table file.
     source = f"{tables_dir.rstrip('/')}/{SNAPSHOTS[:-1]}[{SNAPSHOTS[-1]}].parquet"
     run_snapshot_stream(spark, source, star, star.store.root + "/_stream_checkpoint")
     return star.table("dim_animals")
 
 
+def kept_warehouse_runs(spark: SparkSession, tables_dir: str, warehouse: str | None = None, ds=None) -> DataFrame:
+    """Daily runs on one lasting warehouse; returns per run date the rows it added to each dimension.
+
+    Runs the date ``ds``, or every landed date that has had no run, in order. ``warehouse`` is
+    its folder (default: one kept for the table folder); a later session continues it.
+    """
+    store = TableStore(spark, warehouse) if warehouse else lasting_warehouse(spark, tables_dir, "daily")
+    star = continued_daily_star(store, tables_dir)
+    landed = {r.ds for r in read_table(spark, tables_dir, SNAPSHOTS).select("ds").distinct().collect()}
+    for day in [ds] if ds else sorted(landed - star.loaded_dates()):
+        star.load_snapshots(snapshot_scan(spark, table_path(tables_dir, SNAPSHOTS), day))
+    return star.additions()
+
+
+def restore_fact(spark: SparkSession, tables_dir: str, ds=None) -> DataFrame:
+    """Load every snapshot, then put the fact back to what the run for ``ds`` left (default: the last but one)."""
+    star = seeded_daily_star(spark, tables_dir, "restored")
+    days = star.load_snapshots(snapshot_scan(spark, table_path(tables_dir, SNAPSHOTS)))
+    star.restore_fact(ds or days[-2:][0])
+    return star.table("fct_outcomes")
+
+
+def load_csv_exports(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Load CSV exports as one batch into a new staged star; returns the fact with its dimension values."""
+    star = StagedStar(TableStore(spark, new_run_dir(spark, "staged-csv")))
+    star.load(read_csv_export(spark, paths))
+    return star.labelled_fact()
+
+
+def load_landed_csv(spark: SparkSession, tables_dir: str, landing: str, start=None, end=None) -> DataFrame:
+    """Load the CSV snapshots landed for a range of run dates into a new daily star.
+
+    Returns the final fact with its labels. ``line_no`` is the line's position among the
+    records of its date. ``landing`` holds ``ds=YYYY-MM-DD`` folders; the defaults
+    are its first and last date, and a date without a file is an error.
+    """
+    star = seeded_daily_star(spark, tables_dir, "daily-csv")
+    star.load_snapshots(read_landed_snapshots(spark, landing, start, end).drop("line_no"))
+    return star.labelled_fact().withColumnRenamed("seq", "line_no")
+
+
+def animal_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of every animal with the run dates it held, as a written table."""
+    versions = history.animal_history(
+        read_table(spark, tables_dir, "stored_animals"), daily.prepare_outcomes(_snapshots(spark, tables_dir))
+    )
+    return written(versions, "animal-history")
+
+
+def restated_running_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running outcome totals after a run per snapshot date, with those that late events changed."""
+    totals = RunningTotals(TableStore(spark, new_run_dir(spark, "running-totals")))
+    totals.add(_export(spark, tables_dir))
+    snapshots = read_table(spark, tables_dir, SNAPSHOTS)
+    for day in sorted(r.ds for r in snapshots.select("ds").distinct().collect()):
+        totals.add(snapshots.where(F.col("ds") == F.lit(day)), day)
+    return totals.current()
+
+
+def weekly_animals(spark: SparkSession, tables_dir: str, days: int = 7) -> DataFrame:
+    """Estimated animals served in the ``days`` up to each run date, per animal type, from stored daily sketches."""
+    store = TableStore(spark, new_run_dir(spark, "weekly-animals"))
+    snapshots = _snapshots(spark, tables_dir)
+    landed = sorted(r.ds for r in snapshots.select("ds").distinct().collect())
+    weekly.store_sketches(store, snapshots, landed)
+    return weekly.animals_in_window(store, days)
+
+
 def initial_history_load(spark: SparkSession, tables_dir: str, ds: dt.date = BEFORE_SNAPSHOTS) -> DataFrame:
     """Seed an empty daily star from the whole export as one batch; returns the animals.
 

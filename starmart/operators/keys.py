@@ -1,11 +1,10 @@
 """Key generation: dense surrogate keys, first-seen ids and categorical codes.
 
 A global ``row_number()`` without a partition moves every row into one task.
-``dense_keys`` instead freezes the input with ``checkpoint()`` (kept in the
-session's shared checkpoint folder, so partitions and their row order survive
-re-reads and executor loss), counts rows per partition, and adds each row's
-position inside its partition to the running count of earlier partitions. Only
-one number per partition travels to the driver. When the numbering must follow
+``dense_keys`` instead writes the input once, each row with its partition and
+its position in it, counts rows per partition, and adds the position to the
+running count of earlier partitions. Only one number per partition travels to
+the driver. When the numbering must follow
 an order, the input is first range-partitioned and sorted on that order, so
 partition index order is key order.
 """
@@ -16,7 +15,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from starmart.session import freeze
+
+from starmart.session import written
 
 _PID = "__part"
 _ROW = "__row"
@@ -52,10 +52,7 @@ def dense_keys(
     if order_by:
         n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
         df = df.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by)
-    frozen = freeze(df)
-    tagged = frozen.select(
-        "*", F.spark_partition_id().alias(_PID), _row_in_partition().alias(_ROW)
-    )
+    tagged = written(df.select("*", F.spark_partition_id().alias(_PID), _row_in_partition().alias(_ROW)), "keys")
     counts = sorted(
         (r[0], r[1]) for r in tagged.groupBy(_PID).agg(F.count(F.lit(1))).collect()
     )
@@ -70,7 +67,7 @@ def dense_keys(
         .withColumn(name, (F.lit(start) + F.col(_OFF) + F.col(_ROW) + 1).cast("long"))
         .drop(_PID, _ROW, _OFF)
     )
-    return numbered.select(name, *[c for c in frozen.columns]), total
+    return numbered.select(name, *df.columns), total
 
 
 def first_seen_ids(

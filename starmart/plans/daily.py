@@ -12,7 +12,9 @@ One daily run for date D:
    not stored yet;
 5. quarantine lines that break a fact constraint, check the remaining fact
    rows' foreign keys, and replace the stored fact, unless a newer date's
-   fact is already stored.
+   fact is already stored;
+6. log what the run added. All stored tables change together at the end, so a
+   run that fails leaves the warehouse as it was.
 
 ``load_snapshots`` runs several dates in one batch with the same result as
 running them one by one in date order: new members are numbered by their
@@ -48,7 +50,7 @@ from starmart.operators.star import key_lookup, new_keys, new_members
 from starmart.schemas import ANIMAL_ID_WIDTH, OUTCOME_CODES
 from starmart.sources.feeds import clean_feed
 from starmart.sources.warehouse import TableStore
-from starmart.session import freeze, run_concurrently
+from starmart.session import run_concurrently, written
 
 PREPARED_COLUMNS = [
     "seq",
@@ -117,11 +119,6 @@ def prepare_outcomes(rows: DataFrame) -> DataFrame:
     )
 
 
-def _order(prep: DataFrame) -> Column:
-    """Arrival order of a line: (run date, seq) when several dates are prepared together."""
-    return F.struct("ds", "seq") if "ds" in prep.columns else F.col("seq")
-
-
 # ------------------------------------------------------------ hand-off tables
 
 
@@ -219,25 +216,47 @@ def valid_fact(fact: DataFrame) -> DataFrame:
 def new_numbered_members(
     prep: DataFrame, stored: DataFrame, cols: list[str], key: str
 ) -> DataFrame:
-    """Values of ``cols`` not stored yet, numbered after the stored maximum by first appearance."""
-    firsts = prep.groupBy(*cols).agg(F.min(_order(prep)).alias("__first"))
+    """Values of ``cols`` not stored yet, numbered after the stored maximum by first appearance.
+
+    ``first_ds`` is the run date that first held them.
+    """
+    firsts = prep.groupBy(*cols).agg(F.min(F.struct("ds", "seq")).alias("__first"))
     fresh = new_members(firsts, stored, cols)
     start = stored.agg(F.max(key)).first()[0] or 0
     numbered, _ = dense_keys(fresh, key, start=int(start), order_by=["__first"])
-    return numbered.select(F.col(key).cast("int").alias(key), *cols)
+    return numbered.select(F.col(key).cast("int").alias(key), *cols, F.col("__first.ds").alias("first_ds"))
 
 
 def new_animals(prep: DataFrame, stored: DataFrame) -> DataFrame:
-    """Animals (non-null id of at most 7 characters) not stored yet, from their first line."""
+    """Animals (non-null id of at most 7 characters) not stored yet, from their first line.
+
+    ``first_ds`` is that line's run date.
+    """
     candidates = prep.where(
         F.col("animal_id").isNotNull() & (F.length("animal_id") <= ANIMAL_ID_WIDTH)
     )
-    firsts = first_row_per_key(candidates, ["animal_id"], _order(prep), ANIMAL_COLUMNS[1:])
+    candidates = candidates.withColumn("first_ds", F.col("ds"))
+    firsts = first_row_per_key(candidates, ["animal_id"], F.struct("ds", "seq"), [*ANIMAL_COLUMNS[1:], "first_ds"])
     return new_keys(firsts, stored, "animal_id")
 
 
+def new_days(prep: DataFrame, stored: DataFrame) -> DataFrame:
+    """Event days not stored yet, with the first run date that holds them."""
+    seen = handoff_dim_dates(prep).groupBy(*DATE_COLUMNS).agg(F.min("ds").alias("first_ds"))
+    return new_keys(seen, stored, "date_id")
+
+
 # ------------------------------------------------------------------ the star
 
+# Dimensions whose growth the load log records, and the log's column for each.
+COUNTED_DIMENSIONS = {
+    "dim_animals": "new_animals",
+    "dim_dates": "new_dates",
+    "dim_type": "new_types",
+    "dim_sex": "new_sex_pairs",
+}
+LOG_SCHEMA = "ds date, fact_replaced boolean, run bigint, " + ", ".join(f"{c} bigint" for c in COUNTED_DIMENSIONS.values())
+
 
 class DailyStar:
     """The daily star's stored tables, hand-offs, quarantine and load log in a ``TableStore``."""
@@ -256,25 +275,25 @@ class DailyStar:
 
     def seed(self, animals: DataFrame, types: DataFrame, sexes: DataFrame, dates: DataFrame) -> "DailyStar":
         """Start from dimension rows already stored elsewhere (e.g. the current warehouse)."""
-        self.store.replace("dim_animals", animals)
-        self.store.replace("dim_type", types)
-        self.store.replace("dim_sex", sexes)
-        self.store.replace("dim_dates", dates)
+        with self.store.run():
+            self.store.replace("dim_animals", animals)
+            self.store.replace("dim_type", types)
+            self.store.replace("dim_sex", sexes)
+            self.store.replace("dim_dates", dates)
         return self
 
     def table(self, name: str) -> DataFrame:
         return self.store.read(name)
 
+    def _log(self) -> DataFrame:
+        return self.store.read("load_log") if self.store.exists("load_log") else self.spark.createDataFrame([], LOG_SCHEMA)
+
     def fact_date(self) -> dt.date | None:
-        """Run date of the stored fact, from the load log."""
-        if not self.store.exists("load_log"):
-            return None
-        return self.store.read("load_log").where("fact_replaced").agg(F.max("ds")).first()[0]
+        """Run date of the stored fact: the last one that replaced it."""
+        return self._log().where("fact_replaced").agg(F.max_by("ds", F.struct("run", "ds"))).first()[0]
 
     def loaded_dates(self) -> set[dt.date]:
-        if not self.store.exists("load_log"):
-            return set()
-        return {r[0] for r in self.store.read("load_log").select("ds").distinct().collect()}
+        return {r[0] for r in self._log().select("ds").distinct().collect()}
 
     def load_snapshots(self, rows: DataFrame, verify: bool = True) -> list[dt.date]:
         """Run the daily load for every ``ds`` in ``rows`` as if each date ran in order.
@@ -282,32 +301,39 @@ class DailyStar:
         ``rows`` are raw snapshot lines with ``ds`` and ``seq``. Returns the run
         dates loaded.
         """
-        prep = freeze(prepare_outcomes(rows))
+        prep = written(prepare_outcomes(rows), "prepared")
         days = sorted(r[0] for r in prep.select("ds").distinct().collect())
-        if not days:
-            return []
+        if days:
+            with self.store.run():
+                self._load(prep, days, verify)
+        return days
+
+    def _load(self, prep: DataFrame, days: list[dt.date], verify: bool) -> None:
         one_day = len(days) == 1
+        added: dict[str, dict[dt.date, int]] = {}
 
-        # Types and sex pairs first: the fact looks its ids up in the merged tables.
-        def merge_labels(name: str, cols: list[str], key: str) -> None:
-            stored = self.store.read(name)
-            self.store.append(name, new_numbered_members(prep, stored, cols, key))
+        def merge(name: str, new: DataFrame) -> None:
+            """Append new members, which carry the run date that first held them, and count them by it."""
+            new = written(new, f"new-{name}")
+            added[name] = {r.first_ds: r["count"] for r in new.groupBy("first_ds").count().collect()}
+            self.store.append(name, new.drop("first_ds"))
 
+        # Types and sex pairs first: the fact looks its ids up in the merged tables.
         run_concurrently(
             {
-                "dim_type": lambda: merge_labels("dim_type", ["animal_type"], "type_id"),
-                "dim_sex": lambda: merge_labels("dim_sex", ["sex", "sterilization"], "sex_id"),
+                name: (lambda n=name, c=cols, k=key: merge(n, new_numbered_members(prep, self.store.read(n), c, k)))
+                for name, cols, key in (("dim_type", ["animal_type"], "type_id"), ("dim_sex", ["sex", "sterilization"], "sex_id"))
             }
         )
-        dim_type, dim_sex = self.store.read("dim_type"), self.store.read("dim_sex")
-
-        fact = freeze(fact_rows(prep, dim_type, dim_sex))
+        fact = written(fact_rows(prep, self.store.read("dim_type"), self.store.read("dim_sex")), "fact")
         handoffs = {
             "dim_animals": handoff_dim_animals(prep),
             "dim_dates": handoff_dim_dates(prep),
             "dim_type": handoff_dim_type(prep),
             "dim_sex": handoff_dim_sex(prep),
             "fct_outcomes": fact,
+            "quarantine": fact_violations(fact),
+            "dim_outcome_types": outcome_codes_per_day(prep),
         }
 
         def write_handoff(name: str, df: DataFrame) -> None:
@@ -316,30 +342,13 @@ class DailyStar:
             else:
                 self.store.write_handoffs(name, df, days)
 
-        def write_codes() -> None:
-            # The outcome code table is the same fixed 11 rows for every run date.
-            if one_day:
-                self.store.write_handoff("dim_outcome_types", outcome_codes(self.spark), days[0])
-            else:
-                self.store.write_handoffs("dim_outcome_types", outcome_codes_per_day(prep), days)
-
-        day_rows = handoff_dim_dates(prep.drop("ds")).select(*DATE_COLUMNS)
-        stored_animals = self.store.read("dim_animals")
-        stored_days = self.store.read("dim_dates")
-        stored_codes = self.store.read("dim_outcome_types")
         # Hand-offs and the three remaining merges are independent jobs.
+        stored_codes = self.store.read("dim_outcome_types")
         tasks = {f"handoff {n}": (lambda n=n, df=df: write_handoff(n, df)) for n, df in handoffs.items()}
-        tasks["handoff dim_outcome_types"] = write_codes
-        tasks["handoff quarantine"] = lambda: write_handoff("quarantine", fact_violations(fact))
-        new_rows = {
-            "dim_animals": lambda: new_animals(prep, stored_animals),
-            "dim_dates": lambda: new_keys(day_rows, stored_days, "date_id"),
-            "dim_outcome_types": lambda: new_keys(outcome_codes(self.spark), stored_codes, "outcome_type_id"),
-        }
-        # New rows are materialised before they are appended to the table they were
-        # compared with, so no job reads a folder while another writes it.
-        tasks.update(
-            {f"merge {n}": (lambda n=n, make=make: self.store.append(n, freeze(make()))) for n, make in new_rows.items()}
+        tasks["animals"] = lambda: merge("dim_animals", new_animals(prep, self.store.read("dim_animals")))
+        tasks["dates"] = lambda: merge("dim_dates", new_days(prep, self.store.read("dim_dates")))
+        tasks["codes"] = lambda: self.store.append(
+            "dim_outcome_types", new_keys(outcome_codes(self.spark), stored_codes, "outcome_type_id")
         )
         run_concurrently(tasks)
 
@@ -348,17 +357,41 @@ class DailyStar:
         for day in days:
             replaces = current is None or day >= current
             current = day if replaces else current
-            log.append((day, replaces))
-        newest = days[-1]
+            log.append((day, replaces, self.store.version(), *[added[n].get(day, 0) for n in COUNTED_DIMENSIONS]))
         if log[-1][1]:
-            newest_fact = valid_fact(fact.where(F.col("ds") == F.lit(newest))).select(*FACT_COLUMNS)
+            newest_fact = valid_fact(fact.where(F.col("ds") == F.lit(days[-1]))).select(*FACT_COLUMNS)
             if verify:
                 assert_empty(self.foreign_key_violations(newest_fact), "fct_outcomes foreign keys")
             self.store.replace("fct_outcomes", newest_fact)
-        self.store.append(
-            "load_log", self.spark.createDataFrame(log, "ds date, fact_replaced boolean")
+        self.store.append("load_log", self.spark.createDataFrame(log, LOG_SCHEMA))
+
+    def restore_fact(self, ds) -> None:
+        """Put the stored fact back to what the last run for ``ds`` handed over, without the feed.
+
+        Dimensions keep all their members. A date never loaded raises ``ValueError``. The next
+        daily run replaces the fact if its date is ``ds`` or later.
+        """
+        ds = ds if isinstance(ds, dt.date) else dt.date.fromisoformat(str(ds))
+        if ds not in self.loaded_dates():
+            raise ValueError(f"no run for {ds} in {self.store.root}")
+        with self.store.run():
+            self.store.replace("fct_outcomes", valid_fact(self.store.read_handoff("fct_outcomes", ds)).select(*FACT_COLUMNS))
+            entry = (ds, True, self.store.version(), *[0] * len(COUNTED_DIMENSIONS))
+            self.store.append("load_log", self.spark.createDataFrame([entry], LOG_SCHEMA))
+
+    def additions(self) -> DataFrame:
+        """Per loaded run date, the rows its runs added to the dimensions: ds, new_animals, new_dates, new_types, new_sex_pairs."""
+        return self._log().groupBy("ds").agg(*[F.sum(c).alias(c) for c in COUNTED_DIMENSIONS.values()])
+
+    def labelled_fact(self) -> DataFrame:
+        """The stored fact with the values of its dimension rows instead of their ids."""
+        animals, dates = self.store.read("dim_animals"), self.store.read("dim_dates").select("date_id", "date")
+        fact = self.store.read("fct_outcomes").join(animals, "animal_id").join(dates, "date_id")
+        for name, key in (("dim_outcome_types", "outcome_type_id"), ("dim_type", "type_id"), ("dim_sex", "sex_id")):
+            fact = fact.join(self.store.read(name), key, "left")
+        return fact.select(
+            "seq", *ANIMAL_COLUMNS, "date", "time", "outcome_type", "animal_type", "sex", "sterilization", "outcome_subtype"
         )
-        return days
 
     def load_history(self) -> DataFrame:
         """Per loaded run date: lines served, fact rows kept, lines quarantined, fact replaced.

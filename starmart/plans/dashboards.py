@@ -1,8 +1,7 @@
 """Approximate dashboard figures over the whole export.
 
 Exact distinct counts cost a second shuffle of every distinct value; these
-use HyperLogLog++ sketches (``approx_count_distinct``), which merge map-side,
-so each group ships a fixed-size sketch instead of its values.
+use HyperLogLog sketches, which merge map-side, so each group ships a fixed-size sketch instead of its values.
 """
 
 from __future__ import annotations
@@ -14,20 +13,14 @@ from starmart.functions.calendar import parse_timestamp
 from starmart.functions.cleaning import word
 from starmart.sources.feeds import clean_feed
 
-# Relative standard deviation of the sketches. At 1% a 5% error is five
-# standard deviations, and small groups are counted almost exactly (linear
-# counting). The top-months figure needs 3%; 0.7% keeps that above five
-# standard deviations while the per-group sketch stays small.
-ANIMALS_RSD = 0.01
-MONTHS_RSD = 0.007
+LOG_REGISTERS = 15  # animals: standard error 0.5 %; up to 4,000 ids are counted almost exactly
+MONTHS_RSD = 0.007  # keeps the wanted 3 % above four standard deviations
 
 
-def approx_animals_per_type(raw: DataFrame, rsd: float = ANIMALS_RSD) -> DataFrame:
+def approx_animals_per_type(raw: DataFrame) -> DataFrame:
     """Estimated distinct non-null animal ids per animal type (null type is a group)."""
-    r = clean_feed(raw)
-    return r.groupBy("animal_type").agg(
-        F.approx_count_distinct("animal_id", rsd).cast("double").alias("animal_estimate")
-    )
+    sketch = F.hll_sketch_agg("animal_id", F.lit(LOG_REGISTERS))
+    return clean_feed(raw).groupBy("animal_type").agg(F.hll_sketch_estimate(sketch).cast("double").alias("animal_estimate"))
 
 
 def approx_top_months(raw: DataFrame, k: int = 5, rsd: float = MONTHS_RSD) -> DataFrame:

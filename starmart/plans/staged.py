@@ -26,7 +26,7 @@ from starmart.operators.keys import dense_keys, maybe_broadcast
 from starmart.operators.star import key_lookup, new_members
 from starmart.sources.feeds import clean_feed
 from starmart.sources.warehouse import TableStore
-from starmart.session import freeze, run_concurrently
+from starmart.session import run_concurrently, written
 
 STAGED_COLUMNS = [
     "animal_id",
@@ -152,9 +152,13 @@ class StagedStar:
         return self.store.read(name)
 
     def load(self, raw: DataFrame, verify: bool = True) -> None:
-        """Load one export batch: append staging, add new dimension members, add facts."""
+        """Load one export batch, whole or not at all: staging rows, new dimension members, facts."""
         if self.match not in ("full", "partial"):
             raise ValueError(f"match must be 'full' or 'partial', not {self.match!r}")
+        with self.store.run():
+            self._load(raw, verify)
+
+    def _load(self, raw: DataFrame, verify: bool) -> None:
         fact_start = self.store.max_value("outcomes_fact", "outcomesfact_key")
         staged, _ = dense_keys(stage_outcomes(raw), "outcomesfact_key", start=fact_start)
         self.store.append("outcomes", staged.select(*STAGED_COLUMNS))
@@ -181,7 +185,7 @@ class StagedStar:
             fact, _ = dense_keys(
                 matches.select("seq", *FACT_KEYS[1:]), "outcomesfact_key", start=fact_start
             )
-        fact = freeze(fact)
+        fact = written(fact, "staged-fact")
         if verify:
             if self.match == "full":
                 # Keys come from inner joins with the dimensions just written, so
@@ -196,6 +200,13 @@ class StagedStar:
         # Which export line produced each fact row, for audits and reconciliation.
         self.store.append("fact_lineage", fact.select("outcomesfact_key", "seq"))
 
+    def labelled_fact(self) -> DataFrame:
+        """The fact read back through its five keys, with the values of its dimension rows."""
+        fact = self.store.read("outcomes_fact")
+        for name, key, _, _ in DIMENSIONS:
+            fact = fact.join(self.store.read(name), key)
+        return fact.select(*[c for _, _, cols, _ in DIMENSIONS for c in cols])
+
     def row_counts(self) -> DataFrame:
         """One row per table with its row count."""
         spark = self.store.spark

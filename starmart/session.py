@@ -57,6 +57,20 @@ def freeze(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def written(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written once as Parquet in the shared folder; readers fetch only the columns they need."""
+    path = new_run_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def file_system(spark: SparkSession, path: str):
+    """The file system that holds ``path`` and the path itself, as the cluster's own objects."""
+    sc = spark.sparkContext
+    found = sc._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(sc._jsc.hadoopConfiguration()), found
+
+
 def run_concurrently(tasks: dict) -> dict:
     """Run independent Spark actions (name -> callable) as concurrent jobs.
 

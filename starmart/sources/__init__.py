@@ -3,6 +3,7 @@
 from starmart.sources.feeds import (
     clean_feed,
     read_csv,
+    read_csv_export,
     read_export,
     read_landed_snapshots,
     read_table,
@@ -18,6 +19,7 @@ __all__ = [
     "create_warehouse_tables",
     "deliver_to_database",
     "read_csv",
+    "read_csv_export",
     "read_export",
     "read_landed_snapshots",
     "read_table",

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.cleaning import normalize_headers, with_missing_as_null
-from starmart.schemas import RAW_COLUMNS, raw_schema
-from starmart.session import freeze
+from starmart.schemas import DISPLAY_HEADERS, RAW_COLUMNS, raw_schema
+from starmart.session import file_system, written
 
 # CSV options that keep text exactly: doubled quotes inside quoted fields, no
 # trimming of leading or trailing spaces, empty unquoted fields read as null.
@@ -32,6 +33,9 @@ CSV_WRITE_OPTIONS = {
 }
 
 
+WIDEST = 32  # columns of a headed file at most
+
+
 def table_path(tables_dir: str, name: str) -> str:
     """Path of a named Parquet table inside a table folder."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
@@ -132,49 +136,106 @@ def read_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFra
     )
 
 
-def read_landed_snapshots(spark: SparkSession, root: str, multiline: bool = False) -> DataFrame:
-    """Read snapshot CSV files landed as ``root/ds=YYYY-MM-DD/*.csv``.
+def read_headed_files(spark: SparkSession, paths: Sequence[str], base: str | None = None) -> DataFrame:
+    """Raw feed columns of headed CSV files whose headers and column orders may differ.
 
-    Columns bind by header name (either header dialect) to the declared
-    all-text schema; missing-value tokens become null. ``line_no`` is the
-    1-based position of the row in its file (header excluded). It is computed
-    without funnelling a file through one task: each input split's row count and
-    first row id are aggregated (one row per split), prefix-summed per file and
-    joined back. The scan is frozen with ``checkpoint()`` first so row ids are
-    stable between the two passes.
+    Each file's columns bind by the names in its own first record, in either header
+    dialect; all values are text and further columns are ignored. ``file`` is the file's path
+    and ``line_no`` the 1-based position of the record in it, header excluded. Quoted
+    fields may hold line breaks, so one task reads a file from end to end: land large
+    exports as several files. With ``base``, ``name=value`` folders below it become columns.
+
+    A file without one of the feed's columns raises ``ValueError``, as does one with more
+    than ``WIDEST`` columns.
     """
-    raw = read_csv(spark, root, multiline)
-    raw = normalize_headers(raw)
-    missing = [c for c in RAW_COLUMNS if c not in raw.columns]
-    if missing:
-        raise ValueError(f"landed files lack columns {missing}")
-    scanned = freeze(raw.select(
-        F.col("ds").cast("date").alias("ds"),
-        *[F.col(c).cast("string").alias(c) for c in RAW_COLUMNS],
-        F.col("_metadata.file_path").alias("__file"),
-        F.col("_metadata.file_block_start").alias("__block"),
-        F.monotonically_increasing_id().alias("__rid"),
-    ))
-    splits = scanned.groupBy("__file", "__block").agg(
-        F.min("__rid").alias("__first"), F.count(F.lit(1)).alias("__n")
-    )
-    earlier = Window.partitionBy("__file").orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
-    splits = splits.withColumn("__before", F.coalesce(F.sum("__n").over(earlier), F.lit(0))).drop("__n")
-    # One row per input split: bounded by the scan's partition count.
-    numbered = scanned.join(F.broadcast(splits), ["__file", "__block"]).withColumn(
-        "line_no", (F.col("__before") + F.col("__rid") - F.col("__first") + 1).cast("long")
-    )
-    return with_missing_as_null(
-        numbered.select("ds", "line_no", *RAW_COLUMNS), RAW_COLUMNS
+    cells = [f"_c{i}" for i in range(WIDEST + 1)]
+    reader = spark.read.options(**CSV_READ_OPTIONS | {"header": "false", "multiLine": "true"})
+    if base:
+        reader = reader.option("basePath", base)
+    scan = reader.schema(", ".join(f"{c} string" for c in cells)).csv(list(paths))
+    # A file's records lie together in one partition, so their ids count up from its header's.
+    scan = scan.select("*", F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("__id"))
+    records = written(scan, "csv-records")
+
+    firsts = records.groupBy("file").agg(F.min_by(F.array(*cells), "__id").alias("names"), F.min("__id").alias("__first"))
+    dialect = F.create_map(*[F.lit(x) for pair in DISPLAY_HEADERS.items() for x in pair])
+    names = F.transform("names", lambda n: F.coalesce(F.try_element_at(dialect, n), n))
+    places = F.struct(*[F.array_position(names, F.lit(c)).cast("int").alias(c) for c in RAW_COLUMNS])
+    headers = written(firsts.select("file", "__first", F.get("names", F.lit(WIDEST)).alias("__beyond"), places.alias("__at")), "csv-headers")
+    lacking = F.concat_ws(", ", *[F.when(F.col(f"__at.{c}") == 0, F.lit(c)) for c in RAW_COLUMNS])
+    unfit = headers.where((lacking != "") | F.col("__beyond").isNotNull()).select("file", lacking.alias("lacks")).first()
+    if unfit:
+        raise ValueError(f"{unfit.file} lacks columns {unfit.lacks}" if unfit.lacks else f"{unfit.file} has over {WIDEST} columns")
+
+    rest = [c for c in records.columns if c not in (*cells, "file", "__id")]
+    row = F.array(*cells)
+    return records.join(headers, "file").where("__id > __first").select(
+        *rest,
+        "file",
+        (F.col("__id") - F.col("__first")).alias("line_no"),
+        *[F.get(row, F.col(f"__at.{c}") - 1).alias(c) for c in RAW_COLUMNS],
     )
 
 
+def read_csv_export(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Exports of the outcome register as one batch of raw lines, numbered by ``seq`` in (file, line) order."""
+    lines = read_headed_files(spark, paths)
+    return _numbered_across_files(lines, []).select("seq", *RAW_COLUMNS)
+
+
+def _numbered_across_files(lines: DataFrame, within: list[str]) -> DataFrame:
+    """Add ``seq``: line_no plus the lines of all earlier files (of the same ``within`` values)."""
+    files = lines.groupBy(*within, "file").agg(F.max("line_no").alias("__lines"))
+    # One row per file.
+    earlier = Window.partitionBy(*within or [F.lit(0)]).orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
+    before = files.select("file", F.coalesce(F.sum("__lines").over(earlier), F.lit(0)).alias("__before"))
+    return lines.join(before, "file").withColumn("seq", F.col("__before") + F.col("line_no")).drop("__before")
+
+
+def landed_dates(spark: SparkSession, root: str) -> list[dt.date]:
+    """Run dates with at least one file under ``root/ds=YYYY-MM-DD``, in order; no file is read."""
+    fs, path = file_system(spark, root)
+    found = []
+    for folder in fs.listStatus(path):
+        name = folder.getPath().getName()
+        if name.startswith("ds=") and any(
+            not f.getPath().getName().startswith(("_", ".")) for f in fs.listStatus(folder.getPath())
+        ):
+            found.append(dt.date.fromisoformat(name.removeprefix("ds=")))
+    return sorted(found)
+
+
+def read_landed_snapshots(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
+    """Snapshot CSV files landed as ``root/ds=YYYY-MM-DD/*.csv`` for the run dates ``start`` to ``end``.
+
+    The defaults are the first and last landed date. Folders of other dates are never
+    read; a date in the range without a file raises ``ValueError``. ``line_no`` is the record's
+    position in its file and ``seq`` its position among all records of its date.
+    Missing-value tokens become null.
+    """
+    landed = landed_dates(spark, root)
+    if not landed:
+        raise ValueError(f"no snapshots under {root}")
+    start = _as_date(start) if start is not None else landed[0]
+    end = _as_date(end) if end is not None else landed[-1]
+    wanted = [start + dt.timedelta(days=i) for i in range((end - start).days + 1)]
+    missing = sorted(set(wanted) - set(landed))
+    if missing or not wanted:
+        raise ValueError(f"missing snapshot for run date(s): {', '.join(map(str, missing)) or f'{start} .. {end}'}")
+    lines = read_headed_files(spark, [f"{root}/ds={day}" for day in wanted], base=root)
+    lines = _numbered_across_files(lines.withColumn("ds", F.col("ds").cast("date")), ["ds"])
+    return with_missing_as_null(lines.select("ds", "seq", "line_no", *RAW_COLUMNS), RAW_COLUMNS)
+
+
 __all__ = [
     "clean_feed",
+    "landed_dates",
     "raw_schema",
     "read_csv",
+    "read_csv_export",
     "read_export",
     "read_feed",
+    "read_headed_files",
     "read_landed_snapshots",
     "read_table",
     "snapshot_scan",

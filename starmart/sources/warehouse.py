@@ -1,32 +1,105 @@
 """Warehouse table store: Parquet tables under one root folder, plus database delivery.
 
-Each table is a Parquet folder ``root/<name>``; hand-off tables are partitioned
-by run date as ``root/handoff/<name>/ds=YYYY-MM-DD``. Loads only append new
-rows to dimensions, replace the fact as a whole and overwrite a single run
-date's hand-off folder, so every step can be rerun.
+Every change to a table is written to a folder of its own. Which folders make up each
+table is listed in a small file per version of the warehouse; readers follow the newest.
+That file is written last, so a load that fails midway leaves all tables as they were, and a
+later session goes on where the last finished run stopped. Hand-off tables are
+partitioned by run date as ``root/handoff/<name>/ds=YYYY-MM-DD``; a rerun replaces its
+date's folder only.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping, Sequence
+import json
+import threading
+import uuid
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.schemas import WAREHOUSE_TABLES, table_schema
+from starmart.session import file_system
 
 
 class TableStore:
-    """Parquet tables under one root folder."""
+    """Parquet tables under one root folder, changed in all-or-nothing runs."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._pending: dict[str, list[str]] | None = None
+        self._base = 0
+        self._lock = threading.Lock()
+
+    # ------------------------------------------------------------ versions
+
+    def _newest(self) -> tuple[int, dict[str, list[str]]]:
+        """Number and content (table -> folders) of the newest version; 0 and none for a new warehouse."""
+        fs, path = file_system(self.spark, f"{self.root}/_versions")
+        if not fs.exists(path):
+            return 0, {}
+        names = [f.getPath().getName() for f in fs.listStatus(path)]
+        number = max((int(n) for n in names if n.isdigit()), default=0)
+        if not number:
+            return 0, {}
+        fs, path = file_system(self.spark, f"{self.root}/_versions/{number:010d}")
+        stream = fs.open(path)
+        try:
+            text = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+        return number, json.loads(text)
+
+    def _publish(self, number: int, tables: dict[str, list[str]]) -> None:
+        fs, draft = file_system(self.spark, f"{self.root}/_versions/draft-{uuid.uuid4().hex}")
+        stream = fs.create(draft, False)
+        stream.write(bytearray(json.dumps(tables).encode()))
+        stream.close()
+        _, final = file_system(self.spark, f"{self.root}/_versions/{number:010d}")
+        if fs.exists(final) or not fs.rename(draft, final):
+            fs.delete(draft, False)
+            raise RuntimeError(f"another run changed the warehouse {self.root} meanwhile; run again")
+
+    @contextmanager
+    def run(self) -> Iterator[None]:
+        """Changes made inside become visible to other readers together, at the end.
+
+        Inside, this store already reads them. After an error nothing has changed. A run
+        inside another belongs to the outer one.
+        """
+        if self._pending is not None:
+            yield
+            return
+        self._base, self._pending = self._newest()
+        before = dict(self._pending)
+        try:
+            yield
+            if self._pending != before:
+                self._publish(self._base + 1, self._pending)
+        finally:
+            self._pending = None
+
+    def version(self) -> int:
+        """Number of finished changes; inside a run, the number it will get."""
+        return self._newest()[0] if self._pending is None else self._base + 1
 
-    def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
+    def _folders(self, name: str) -> list[str]:
+        tables = self._newest()[1] if self._pending is None else self._pending
+        return tables.get(name, [])
+
+    def _add(self, name: str, df: DataFrame, keep_rest: bool) -> None:
+        with self.run():
+            folder = f"{name}/{uuid.uuid4().hex}"
+            self._conform(name, df).write.parquet(f"{self.root}/{folder}")
+            with self._lock:
+                self._pending[name] = [*(self._pending.get(name, []) if keep_rest else []), folder]
+
+    # -------------------------------------------------------------- tables
 
     def handoff_path(self, name: str, ds=None) -> str:
         base = f"{self.root}/handoff/{name}"
@@ -36,22 +109,17 @@ class TableStore:
         return table_schema(name) if name in WAREHOUSE_TABLES else None
 
     def exists(self, name: str) -> bool:
-        try:
-            self.spark.read.parquet(self.path(name)).schema
-            return True
-        except AnalysisException:
-            return False
+        return bool(self._folders(name))
 
     def read(self, name: str) -> DataFrame:
         """Read a table; a table never written reads as empty with its declared schema."""
-        schema = self._schema(name)
-        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        try:
-            return reader.parquet(self.path(name))
-        except AnalysisException:
-            if schema is None:
-                raise ValueError(f"table {name} does not exist under {self.root}") from None
-            return self.spark.createDataFrame([], schema)
+        schema, folders = self._schema(name), self._folders(name)
+        if folders:
+            reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+            return reader.parquet(*[f"{self.root}/{f}" for f in folders])
+        if schema is None:
+            raise ValueError(f"table {name} does not exist under {self.root}")
+        return self.spark.createDataFrame([], schema)
 
     def _conform(self, name: str, df: DataFrame) -> DataFrame:
         schema = self._schema(name)
@@ -60,12 +128,12 @@ class TableStore:
         return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
     def append(self, name: str, df: DataFrame) -> None:
-        """Append rows (columns matched by name to the declared schema)."""
-        self._conform(name, df).write.mode("append").parquet(self.path(name))
+        """Append rows (columns matched by name to the declared schema). ``df`` may read the same table."""
+        self._add(name, df, keep_rest=True)
 
     def replace(self, name: str, df: DataFrame) -> None:
-        """Replace a table's whole content. ``df`` must not read the same table."""
-        self._conform(name, df).write.mode("overwrite").parquet(self.path(name))
+        """Replace a table's whole content or, if writing fails, nothing. ``df`` may read the same table."""
+        self._add(name, df, keep_rest=False)
 
     def write_handoff(self, name: str, df: DataFrame, ds) -> None:
         """Write one run date's hand-off table; a rerun overwrites only that date.
@@ -119,6 +187,10 @@ def _as_date(value) -> dt.date:
     return value if isinstance(value, dt.date) else dt.date.fromisoformat(str(value))
 
 
+# SQLSTATE codes with which databases say that a table does not exist.
+ABSENT_TABLE_STATES = ("42P01", "42S02", "42X05")
+
+
 def deliver_to_database(
     store: TableStore,
     url: str,
@@ -139,7 +211,9 @@ def deliver_to_database(
         try:
             theirs = spark.read.jdbc(url, name, properties=dict(properties)).select(key)
             new = ours.join(theirs, key, "left_anti")
-        except Exception:
+        except Py4JJavaError as error:
+            if getattr(error.java_exception, "getSQLState", lambda: None)() not in ABSENT_TABLE_STATES:
+                raise
             new = ours
         new.write.jdbc(url, name, mode="append", properties=dict(properties))
     store.read(fact).write.jdbc(url, fact, mode="overwrite", properties=dict(properties))

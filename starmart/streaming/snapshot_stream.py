@@ -1,9 +1,9 @@
 """Keep the daily star current as snapshot files land, with Structured Streaming.
 
-The stream only discovers which run dates arrived (it reads the ``ds``
-column alone). Each micro-batch re-reads those dates in full from the landing
-folder and runs the daily load for them in date order, so a date whose files
-span several micro-batches is still loaded whole. Progress lives in the
+The stream only discovers which files arrived and which run dates they hold.
+Each micro-batch reads the ``ds=`` folders of those files (where the source has none, the
+arrived dates of the source) and runs the daily load for them in date order, so a date whose
+files span several micro-batches is still loaded whole. Progress lives in the
 query's checkpoint: a restart resumes after the last committed micro-batch,
 and a replayed micro-batch reruns loads that are idempotent (dimensions only
 gain members they lack, the fact is replaced by the same rows, and an older
@@ -36,17 +36,22 @@ def snapshot_stream_load(
     schema = spark.read.parquet(source).schema
 
     def load_batch(batch: DataFrame, epoch_id: int) -> None:
-        days = sorted(r[0] for r in batch.select("ds").distinct().collect())
-        if days:
-            rows = read_feed(spark, source).where(F.col("ds").isin(days))
-            star.load_snapshots(rows)
+        # One row per run date and arrived folder.
+        arrived = batch.distinct().collect()
+        if arrived:
+            folders = sorted({r.folder for r in arrived if "/ds=" in r.folder})
+            if folders:
+                rows = spark.read.option("basePath", folders[0].rpartition("/ds=")[0]).parquet(*folders)
+            else:
+                rows = read_feed(spark, source)
+            star.load_snapshots(rows.where(F.col("ds").isin(sorted({r.ds for r in arrived}))))
 
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     query = (
         reader.parquet(source)
-        .select("ds")
+        .select("ds", F.regexp_replace("_metadata.file_path", "/[^/]*$", "").alias("folder"))
         .writeStream.foreachBatch(load_batch)
         .option("checkpointLocation", checkpoint_location)
         .trigger(availableNow=True)
