@@ -429,6 +429,58 @@ SELECT ds, count(*)::BIGINT AS lines,
 FROM prepared GROUP BY ds"""
 
 # Query name -> SQL, for the queries whose result the SQL states exactly.
+KEPT_WAREHOUSE_RUNS_SQL = f"""WITH {_prepared('true')}, animals AS (
+  SELECT animal_id, min(ds) AS ds FROM prepared
+  WHERE length(animal_id) <= 7 AND animal_id NOT IN (SELECT animal_id FROM stored_animals) GROUP BY 1
+), dates AS (
+  SELECT date_id, min(ds) AS ds FROM prepared
+  WHERE date_id IS NOT NULL AND date_id NOT IN (SELECT date_id FROM stored_dates) GROUP BY 1
+), types AS (
+  SELECT animal_type, min(ds) AS ds FROM prepared p WHERE NOT EXISTS (
+    SELECT 1 FROM stored_types s WHERE s.animal_type IS NOT DISTINCT FROM p.animal_type) GROUP BY 1
+), pairs AS (
+  SELECT sex, sterilization, min(ds) AS ds FROM prepared p WHERE NOT EXISTS (
+    SELECT 1 FROM stored_sex s WHERE s.sex IS NOT DISTINCT FROM p.sex
+      AND s.sterilization IS NOT DISTINCT FROM p.sterilization) GROUP BY 1, 2
+)
+SELECT ds, (SELECT count(*) FROM animals a WHERE a.ds = d.ds) AS new_animals,
+  (SELECT count(*) FROM dates a WHERE a.ds = d.ds) AS new_dates,
+  (SELECT count(*) FROM types a WHERE a.ds = d.ds) AS new_types,
+  (SELECT count(*) FROM pairs a WHERE a.ds = d.ds) AS new_sex_pairs
+FROM (SELECT DISTINCT ds FROM outcome_snapshots) d"""
+
+ANIMAL_HISTORY_SQL = f"""WITH {_prepared('true')}, versions AS (
+  SELECT animal_id, NULL::DATE AS ds, name, dob, breed, color FROM stored_animals
+  UNION ALL SELECT animal_id, ds, name, dob, breed, color FROM prepared WHERE length(animal_id) <= 7
+  QUALIFY row_number() OVER (PARTITION BY animal_id, ds ORDER BY seq) = 1
+), started AS (
+  SELECT * FROM versions
+  WINDOW w AS (PARTITION BY animal_id ORDER BY ds NULLS FIRST)
+  QUALIFY row_number() OVER w = 1 OR name IS DISTINCT FROM lag(name) OVER w OR dob IS DISTINCT FROM lag(dob) OVER w
+    OR breed IS DISTINCT FROM lag(breed) OVER w OR color IS DISTINCT FROM lag(color) OVER w
+)
+SELECT animal_id, name, dob, breed, color, ds AS valid_from,
+  lead(ds) OVER (PARTITION BY animal_id ORDER BY ds NULLS FIRST) AS valid_to
+FROM started"""
+
+# Counted afresh from all lines: since is the run date that first held the event.
+RESTATED_RUNNING_TOTALS_SQL = f"""WITH lines AS (
+  {_cleaned('outcome_export', "DATE '0001-01-01' AS ds, ")} UNION ALL {_cleaned('outcome_snapshots', 'ds, ')}
+), events AS (
+  SELECT ts::DATE AS day, outcome_type, since FROM (
+    SELECT animal_id, name, {_TS} AS ts, {_DOB} AS dob, outcome_type, animal_type, sex_upon_outcome,
+      age_upon_outcome, breed, min(ds) AS since
+    FROM lines GROUP BY ALL
+  ) WHERE ts IS NOT NULL
+), daily AS (
+  SELECT day, outcome_type, count(*) AS daily_total, min(since) AS published FROM events GROUP BY ALL
+)
+SELECT d.day, d.outcome_type, any_value(d.daily_total) AS daily_total, count(*) AS cumulative_total,
+  count(*) FILTER (e.since <= d.published) AS first_total,
+  max(e.since) FILTER (e.since > d.published) AS last_restated
+FROM daily d JOIN events e ON e.outcome_type IS NOT DISTINCT FROM d.outcome_type AND e.day <= d.day
+GROUP BY d.day, d.outcome_type"""
+
 REFERENCE_SQL = {
     "stage_outcomes": STAGE_OUTCOMES_SQL,
     "outcome_age_years": OUTCOME_AGE_YEARS_SQL,
@@ -477,4 +529,7 @@ REFERENCE_SQL = {
     "quarantined_lines": QUARANTINED_LINES_SQL,
     "late_arrivals": LATE_ARRIVALS_SQL,
     "load_history": LOAD_HISTORY_SQL,
+    "kept_warehouse_runs": KEPT_WAREHOUSE_RUNS_SQL,
+    "animal_history": ANIMAL_HISTORY_SQL,
+    "restated_running_totals": RESTATED_RUNNING_TOTALS_SQL,
 }
