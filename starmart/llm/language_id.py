@@ -8,12 +8,12 @@ context of the whole text, so texts that switch languages are labelled too.
 
 from __future__ import annotations
 
-import functools
 import re
+from collections import defaultdict
+from itertools import count, islice
 
 import numpy as np
 import pandas as pd
-import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,19 +25,7 @@ STEPS = 40
 LEAST_TEXTS = 20  # different texts per language to learn from, where there are so many
 UNKNOWN = "und"
 TRIGRAMS = 1 << 18
-
-
-@functools.lru_cache(1 << 18)
-def _bucket(feature: str) -> int:
-    return xxhash.xxh32_intdigest(feature) % BUCKETS
-
-
-def _features(word: str) -> list[int]:
-    """Buckets of a word's lexicon entry, affixes and letter n-grams."""
-    found = ["=" + word, *("<" + word[:k] for k in (1, 2, 3)), *(">" + word[-k:] for k in (1, 2, 3))]
-    marked = f" {word} "
-    found += [marked[i : i + n] for n in (1, 2, 3) for i in range(len(marked) - n + 1)]
-    return list(map(_bucket, set(found)))
+MOST_KNOWN = 100_000  # words whose scores a task keeps
 
 
 def _letters(words) -> np.ndarray:
@@ -51,6 +39,28 @@ def _trigrams(codes: np.ndarray) -> np.ndarray:
     return (mixed * np.uint32(0xC2B2AE3D)) >> np.uint32(14)
 
 
+def _features(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Feature buckets of all words in a row, and where each word's begin.
+
+    From every place of a word, the space before it included, start a letter, two, three and
+    four; those that hold a space are its affixes. The word itself is one more.
+    """
+    codes = _letters(words)
+    starts = np.flatnonzero(codes == ord(" "))
+    places = np.arange(len(codes) - 1)
+    stops = np.repeat(starts[1:], np.diff(starts))  # the space after each place's word
+    found = np.empty((len(places), 4), dtype=np.uint32)
+    mixed = np.zeros(len(places), dtype=np.uint32)
+    for n in range(4):
+        mixed = (mixed + codes[np.minimum(places + n, stops)] + np.uint32(n + 1)) * np.uint32(0x9E3779B1)
+        mixed ^= mixed >> np.uint32(15)
+        found[:, n] = mixed
+    inside = (codes[:-1] + np.uint32(7)) * np.uint32(0x85EBCA77) * (places - np.repeat(starts[:-1], np.diff(starts)) + 1).astype(np.uint32)
+    inside ^= inside >> np.uint32(13)
+    found[starts[:-1], 0] = np.add.reduceat(inside * np.uint32(0xC2B2AE3D), starts[:-1])
+    return (found * np.uint32(0xC2B2AE3D) >> np.uint32(16)).ravel().astype(np.int64), 4 * starts[:-1]
+
+
 class WordEvidence:
     """How much the words of a text look like learned words rather than letters drawn at random.
 
@@ -126,12 +136,11 @@ class LanguageField:
 
     def emissions(self, words: list[str]) -> np.ndarray:
         """One row of label scores per word."""
-        found = np.empty((len(words), len(self.labels)))
+        found = [np.empty((0, len(self.labels)))]
         for i in range(0, len(words), 20_000):
-            lists = [_features(w) for w in words[i : i + 20_000]]
-            starts = np.cumsum([0, *map(len, lists[:-1])])
-            found[i : i + len(lists)] = np.add.reduceat(self.weights[np.concatenate(lists).astype(np.int64)], starts)
-        return found
+            buckets, starts = _features(words[i : i + 20_000])
+            found.append(np.add.reduceat(self.weights[buckets], starts))
+        return np.concatenate(found)
 
     def marginals(self, scores: np.ndarray, lengths: np.ndarray):
         """Forward-backward over padded sequences (sequence, place, label).
@@ -171,9 +180,8 @@ class LanguageField:
         vocabulary = {w: i for i, w in enumerate(dict.fromkeys(w for s, _ in spans for w in s))}
         words = np.array([[vocabulary[w] for w in s] for s, _ in spans])[order].reshape(-1, SPAN * SPANS)
         gold = np.repeat(np.array([y for _, y in spans])[order], SPAN).reshape(words.shape)
-        lists = [_features(w) for w in vocabulary]
-        flat, sizes = np.concatenate(lists).astype(np.int64), np.array(list(map(len, lists)))
-        starts, k = np.cumsum(sizes) - sizes, len(self.labels)
+        flat, starts = _features(list(vocabulary))
+        sizes, k = np.diff(np.append(starts, len(flat))), len(self.labels)
         truth = np.bincount((gold[:, :-1] * k + gold[:, 1:]).ravel(), minlength=k * k).reshape(k, k)
         lengths = np.full(len(words), words.shape[1])
         params = (self.weights, self.transitions)
@@ -191,19 +199,32 @@ class LanguageField:
                 value -= 0.1 * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-8)
         return self
 
-    def label_words(self, texts: list[list[str]], known: dict[str, np.ndarray]) -> list[np.ndarray]:
+    def label_words(self, texts: list[list[str]], known: KnownWords | None = None) -> list[np.ndarray]:
         """Label probabilities of every word; ``known`` keeps the scores of words met before."""
-        new = list({w for t in texts for w in t if w not in known})
-        if new:
-            known.update(zip(new, self.emissions(new), strict=True))
+        known = known or KnownWords(self)
         lengths = np.array([len(t) for t in texts])
         scores = np.zeros((len(texts), lengths.max(), len(self.labels)))
-        for i, t in enumerate(texts):
-            scores[i, : len(t)] = [known[w] for w in t]
+        scores[np.arange(lengths.max()) < lengths[:, None]] = known.scores([w for t in texts for w in t])
         chances, _ = self.marginals(scores, lengths)
         return [c[:n] for c, n in zip(chances, lengths, strict=True)]
 
 
+class KnownWords:
+    """The label scores of all words met so far."""
+
+    def __init__(self, field: LanguageField):
+        self.field = field
+        self.places: defaultdict[str, int] = defaultdict(count().__next__)
+        self.rows = np.empty((0, len(field.labels)))
+
+    def scores(self, words: list[str]) -> np.ndarray:
+        at = np.fromiter(map(self.places.__getitem__, words), dtype=np.int64, count=len(words))
+        new = list(islice(self.places, len(self.rows), None))
+        if new:
+            self.rows = np.concatenate([self.rows, self.field.emissions(new)])
+        return self.rows[at]
+
+
 def fit_languages(labelled: DataFrame, most_rows: int = 800, reject_foreign: bool = False) -> LanguageField | None:
     """Fit the field on (text, lang) rows, so that every language in them is learned.
 
@@ -239,13 +260,13 @@ def predict_languages(docs: DataFrame, field: LanguageField | None) -> DataFrame
     """
 
     def predicted(batches):
-        known: dict[str, np.ndarray] = {}
+        known = KnownWords(field) if field else None
         for batch in batches:
             names, scores, shares = [UNKNOWN] * len(batch), np.zeros(len(batch)), [{} for _ in range(len(batch))]
 
             texts = batch["text"].fillna("")
 
-            def label(group, texts=texts, names=names, scores=scores, shares=shares):
+            def label(group, known, texts=texts, names=names, scores=scores, shares=shares):
                 for (i, words), chances in zip(group, field.label_words([w for _, w in group], known), strict=True):
                     share = chances.mean(axis=0)
                     best = int(share.argmax())
@@ -258,15 +279,15 @@ def predict_languages(docs: DataFrame, field: LanguageField | None) -> DataFrame
                 group = []
                 for i in np.argsort(texts.str.len().to_numpy(), kind="stable"):  # like lengths need little padding
                     words = WORD.findall(texts.iloc[i].lower())
-                    if words:
+                    if any(c.isalpha() for w in words for c in w):  # numerals such as ½ are in words, too
                         if group and (len(group) + 1) * max(len(words), len(group[-1][1])) > 200_000:
-                            label(group)
+                            label(group, known)
                             group = []
                         group.append((i, words))
-                    if len(known) > 200_000:
-                        known.clear()
+                    if len(known.places) > MOST_KNOWN:
+                        known = KnownWords(field)
                 if group:
-                    label(group)
+                    label(group, known)
             yield pd.DataFrame({"doc_id": batch["doc_id"], "lang_pred": names, "score": scores, "languages": shares})
 
     schema = "doc_id long, lang_pred string, score double, languages map<string, double>"

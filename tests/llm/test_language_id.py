@@ -23,10 +23,10 @@ def _train(spark):
 def test_new_and_odd_texts(spark):
     rng, field = _train(spark)
     texts = {i: _text(rng, "ab"[i % 2], rng.randint(5, 80)) for i in range(20)}
-    texts |= {20: None, 21: "", 22: "123 $$$", 24: _text(rng, "a", 30_000), 26: "the" * 50_000}
+    texts |= {20: None, 21: "", 22: "123 $$$", 23: "½ ² ①", 24: _text(rng, "a", 30_000), 26: "the" * 50_000}
     rows = predict_languages(spark.createDataFrame([(i, t, None, "x") for i, t in texts.items()], SCHEMA), field).collect()
     got = {r.doc_id: r.lang_pred for r in rows}
-    assert got == {i: "und" if i in (20, 21, 22) else "ab"[i % 2] for i in texts}
+    assert got == {i: "und" if i in (20, 21, 22, 23) else "ab"[i % 2] for i in texts}
     assert all(0 <= r.score <= 1 for r in rows)
 
 
@@ -40,7 +40,7 @@ def test_reads_the_middle_of_a_long_run(spark):
 def test_words_of_switched_text(spark):
     rng, field = _train(spark)
     words = WORD.findall(_text(rng, "a", 30) + " " + _text(rng, "b", 30))
-    labels = field.label_words([words], {})[0].argmax(axis=1)
+    labels = field.label_words([words])[0].argmax(axis=1)
     assert (labels == np.repeat([0, 1], 30)).mean() > 0.95
 
 
