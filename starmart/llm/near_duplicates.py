@@ -2,9 +2,11 @@
 
 Documents with equal shingle sets collapse into one class first, so copies cost
 one row each. Class representatives that share a band are linked to the
-smallest one of their band, which stays linear in the band's size. Whatever
-still lies in different components of a shared band is then compared through
-bit signatures inside the join, and only pairs that may reach the threshold leave it.
+smallest one of their band, which stays linear in the band's size. Where a band still
+spans several components, its members are linked to the plainest one, which has
+the fewest shingles of its own: of many edited copies of a text, it is the one that most
+others resemble. Pairs that are still apart are compared inside the join by signatures and
+maps of their shingles; few are left to leave it.
 Every link is confirmed on full shingle sets.
 """
 
@@ -22,6 +24,7 @@ WORDS = 5
 BANDS, ROWS = 32, 4  # a pair at similarity 0.75 misses every band once in 190,000 times
 MINIMA = BANDS * ROWS
 SIGNATURE = MINIMA // 32  # 64-bit words that hold two bits of every minimum
+MAP = [f"m{i}" for i in range(8)]  # 64 bits each; a longer join condition would no longer be compiled to machine code
 LOW_BITS = 0x5555555555555555  # the lower bit of each pair of bits
 
 
@@ -71,6 +74,21 @@ def _sets(batches):
         yield pd.DataFrame({"doc_id": batch["doc_id"], "found": [shingles(t).tobytes() for t in batch["text"]]})
 
 
+def _hashes(batches):
+    for batch in batches:
+        for doc, found in zip(batch["doc_id"], batch["found"], strict=True):
+            yield pd.DataFrame({"doc_id": doc, "hash": np.frombuffer(found, dtype=np.int64)})
+
+
+def _maps(batches):
+    for batch in batches:
+        filled = np.zeros((len(batch), 64 * len(MAP)), dtype=bool)
+        for places, found in zip(filled, batch["found"], strict=True):
+            places[np.frombuffer(found, dtype=np.uint64) % np.uint64(len(places))] = True
+        rows = pd.DataFrame(np.packbits(filled, axis=1).view(np.int64), columns=MAP)
+        yield rows.assign(doc_id=batch["doc_id"].to_numpy(), filled=filled.sum(axis=1))
+
+
 def _confirm(percent: int):
     def linked(batches):
         for batch in batches:
@@ -123,6 +141,19 @@ def _may_link(percent: int):
     return (100 * least >= percent * greatest) & (differing <= most)
 
 
+def _maps_allow(percent: int):
+    """Whether the shingle maps of the rows x and y allow the wanted similarity.
+
+    Each place filled in one map only stands for at least one shingle that the other set
+    lacks, so no pair that reaches the threshold is turned away.
+    """
+
+    both = sum((F.bit_count(F.col(f"x.{m}").bitwiseAND(F.col(f"y.{m}"))) for m in MAP), F.lit(0))
+    # What is not shared is lacking on one side; the smaller set of what may be shared counts.
+    shared = F.least(*[F.col(f"{row}.n_shingles") - (F.col(f"{row}.filled") - both) for row in ("x", "y")])
+    return 100 * shared >= percent * (F.col("x.n_shingles") + F.col("y.n_shingles") - shared)
+
+
 def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     """Per document: doc_id, n_shingles, component_id, kept.
 
@@ -150,28 +181,53 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     shared = buckets.groupBy("key").agg(F.min("doc_id").alias("v"), F.count("*").alias("n")).where("n > 1").drop("n")
     buckets = written(buckets.join(shared, "key"), "shared-bands")
 
+    def sets_of(named: DataFrame) -> DataFrame:
+        return docs.join(named, "doc_id", "left_semi").mapInPandas(_sets, "doc_id long, found binary")
+
     def confirmed(pairs: DataFrame) -> DataFrame:
         pairs = freeze(pairs.distinct())
-        named = pairs.select(F.explode(F.array("u", "v")).alias("doc_id")).distinct()
-        sets = docs.join(named, "doc_id", "left_semi").mapInPandas(_sets, "doc_id long, found binary")
+        sets = sets_of(pairs.select(F.explode(F.array("u", "v")).alias("doc_id")).distinct())
         for end in ("u", "v"):
             pairs = pairs.join(sets.select(F.col("doc_id").alias(end), F.col("found").alias(f"found_{end}")), end)
         return freeze(pairs.mapInPandas(_confirm(percent), "u long, v long").distinct())
 
-    first = buckets.where("doc_id <> v").select(F.col("doc_id").alias("u"), "v").distinct()
-    first = first.join(signatures.alias("x"), F.col("u") == F.col("x.doc_id")).join(signatures.alias("y"), F.col("v") == F.col("y.doc_id"))
-    links = confirmed(first.where(_may_link(percent)).select("u", "v"))
-    nodes = connected_components(links)
-    placed = buckets.join(nodes, F.col("doc_id") == F.col("node"), "left").select(
-        "key", "doc_id", F.coalesce("component", "doc_id").alias("component")
-    )
-    apart = placed.groupBy("key").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a <> b")
-    rest = placed.join(apart.select("key"), "key", "left_semi").join(signatures, "doc_id")
+    def linked(pairs: DataFrame, signatures: DataFrame) -> DataFrame:
+        """Confirmed links among the pairs (u, v)."""
+        pairs = pairs.join(signatures.alias("x"), F.col("u") == F.col("x.doc_id"))
+        pairs = pairs.join(signatures.alias("y"), F.col("v") == F.col("y.doc_id"))
+        return confirmed(pairs.where(_may_link(percent)).select("u", "v"))
+
+    def apart(links: DataFrame) -> DataFrame:
+        """Members of the bands that still span several components, with theirs."""
+        nodes = connected_components(links)
+        placed = buckets.join(nodes, F.col("doc_id") == F.col("node"), "left").select(
+            "key", "doc_id", F.coalesce("component", "doc_id").alias("component")
+        )
+        several = placed.groupBy("key").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a <> b")
+        return placed.join(several.select("key"), "key", "left_semi")
+
+    links = linked(buckets.where("doc_id <> v").select(F.col("doc_id").alias("u"), "v").distinct(), signatures)
+
+    rest = written(apart(links), "apart")
+    sets = written(sets_of(rest.select("doc_id").distinct()), "sets-apart").dropDuplicates(["doc_id"])
+    own = sets.mapInPandas(_hashes, "doc_id long, hash long")
+    own = own.groupBy("hash").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n")).where("n = 1")
+    own = own.groupBy("doc_id").agg(F.count("*").alias("own"))
+    signatures = signatures.join(sets.mapInPandas(_maps, "doc_id long, filled long, " + ", ".join(f"{m} long" for m in MAP)), "doc_id").join(own, "doc_id", "left")
+    signatures = written(signatures.withColumn("own", F.coalesce("own", F.lit(0))), "shingle-maps")
+    plainest = F.min_by(F.struct("doc_id", "component"), F.struct(F.col("own") / F.col("n_shingles"), "doc_id"))
+    rest = rest.join(signatures.select("doc_id", "own", "n_shingles"), "doc_id")
+    centres = rest.groupBy("key").agg(plainest.alias("centre"))
+    pairs = rest.join(centres, "key").where("component <> centre.component")
+    links = links.union(linked(pairs.select(F.col("doc_id").alias("u"), F.col("centre.doc_id").alias("v")).distinct(), signatures))
+
+    rest = apart(links).join(signatures, "doc_id")
     across = (
         (F.col("x.key") == F.col("y.key"))
         & (F.col("x.doc_id") > F.col("y.doc_id"))
         & (F.col("x.component") != F.col("y.component"))
         & _may_link(percent)
+        & _maps_allow(percent)
     )
     more = rest.alias("x").join(rest.alias("y"), across).select(F.col("x.doc_id").alias("u"), F.col("y.doc_id").alias("v"))
     nodes = connected_components(links.union(confirmed(more)))
