@@ -176,7 +176,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     same = [F.first(c).alias(c) for c in ("n_shingles", "bands", "bits")]  # equal wherever the content is
     classes = sketches.where("n_shingles > 0").groupBy("content").agg(F.min("doc_id").alias("doc_id"), *same)
     classes = written(classes, "classes")
-    signatures = classes.select("doc_id", "n_shingles", "bits")
+    signatures = classes.select("doc_id", "n_shingles", "bits", "bands")
     buckets = classes.select("doc_id", F.explode("bands").alias("key"))
     shared = buckets.groupBy("key").agg(F.min("doc_id").alias("v"), F.count("*").alias("n")).where("n > 1").drop("n")
     buckets = written(buckets.join(shared, "key"), "shared-bands")
@@ -209,11 +209,12 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     links = linked(buckets.where("doc_id <> v").select(F.col("doc_id").alias("u"), "v").distinct(), signatures)
 
     rest = written(apart(links), "apart")
-    sets = written(sets_of(rest.select("doc_id").distinct()), "sets-apart").dropDuplicates(["doc_id"])
+    sets = written(sets_of(rest.select("doc_id").distinct()), "sets-apart")
     own = sets.mapInPandas(_hashes, "doc_id long, hash long")
-    own = own.groupBy("hash").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n")).where("n = 1")
+    own = own.groupBy("hash").agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last")).where("doc_id = last")
     own = own.groupBy("doc_id").agg(F.count("*").alias("own"))
-    signatures = signatures.join(sets.mapInPandas(_maps, "doc_id long, filled long, " + ", ".join(f"{m} long" for m in MAP)), "doc_id").join(own, "doc_id", "left")
+    maps = sets.mapInPandas(_maps, "doc_id long, filled long, " + ", ".join(f"{m} long" for m in MAP)).dropDuplicates(["doc_id"])
+    signatures = signatures.join(maps, "doc_id").join(own, "doc_id", "left")
     signatures = written(signatures.withColumn("own", F.coalesce("own", F.lit(0))), "shingle-maps")
     plainest = F.min_by(F.struct("doc_id", "component"), F.struct(F.col("own") / F.col("n_shingles"), "doc_id"))
     rest = rest.join(signatures.select("doc_id", "own", "n_shingles"), "doc_id")
@@ -221,13 +222,16 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     pairs = rest.join(centres, "key").where("component <> centre.component")
     links = links.union(linked(pairs.select(F.col("doc_id").alias("u"), F.col("centre.doc_id").alias("v")).distinct(), signatures))
 
-    rest = apart(links).join(signatures, "doc_id")
+    # Two rows are compared in the first band that they share.
+    earlier = F.slice("bands", 1, (F.array_position("bands", F.col("key")) - 1).cast("int"))
+    rest = apart(links).join(signatures, "doc_id").withColumn("earlier", earlier).drop("bands")
     across = (
         (F.col("x.key") == F.col("y.key"))
         & (F.col("x.doc_id") > F.col("y.doc_id"))
         & (F.col("x.component") != F.col("y.component"))
         & _may_link(percent)
         & _maps_allow(percent)
+        & ~F.arrays_overlap("x.earlier", "y.earlier")
     )
     more = rest.alias("x").join(rest.alias("y"), across).select(F.col("x.doc_id").alias("u"), F.col("y.doc_id").alias("v"))
     nodes = connected_components(links.union(confirmed(more)))
