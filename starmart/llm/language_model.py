@@ -2,9 +2,9 @@
 
 A text's probability is that of its words and an end. Each word sums over every
 way to write it: as one whole word seen in training, or as any sequence of
-pieces of an existing subword vocabulary. The share of words written in pieces
-and the probabilities of the pieces are learned from the training texts; the
-vocabulary's own scores are where that learning starts. A text also grows more
+pieces of an existing subword vocabulary, weighed by the vocabulary's scores. The
+whole words and the share of words written in pieces are learned from the training
+texts. A text also grows more
 likely to repeat its own words, like draws from an urn that returns each word
 drawn twice, which adapts the model to a text's language and subject.
 """
@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import math
 import os
-from collections import Counter
+from collections import Counter, deque
 
 import numpy as np
 import pandas as pd
@@ -25,7 +25,8 @@ from starmart.session import new_run_dir
 END = ""  # the end of a text, counted as a word; no real word is empty
 FREQUENT = 100_000  # words with at least 1/FREQUENT of all tokens; there can't be more of them
 URN = 1600  # how many draws of its own weigh as much in a text as the whole model
-PASSES = 2  # re-estimations of the piece probabilities
+TEXTS = 500  # texts whose words a task holds at a time
+LONG = 64  # longer words are summed one by one, in memory that their length doesn't multiply
 
 
 def words_of(text: str | None) -> list[str]:
@@ -65,68 +66,71 @@ class Lattice:
         self.scores = scores
         self.longest = max(map(len, scores), default=1)
         self.unknown = float(np.log(1e-5 / 0x110000))
+        # Pieces by a hash of their characters, and a quick test for hashes that no piece has.
+        hashes = {self._hash(np.array([[*map(ord, piece)]]))[0]: score for piece, score in scores.items()}
+        self.hashes = np.array(sorted(hashes), dtype=np.uint64)
+        self.values = np.array([hashes[h] for h in self.hashes.tolist()])
+        self.maybe = np.zeros(1 << 20, dtype=bool)
+        self.maybe[self.hashes >> np.uint64(44)] = True
+
+    @staticmethod
+    def _longer(hashes: np.ndarray, characters: np.ndarray) -> np.ndarray:
+        """Hashes of texts that are one character longer; 64-bit products wrap around."""
+        return (hashes ^ characters) * np.uint64(0x9E3779B97F4A7C15) + (hashes >> np.uint64(29))
+
+    def _hash(self, characters: np.ndarray) -> list[int]:
+        found = np.zeros(len(characters), dtype=np.uint64)
+        for column in characters.T.astype(np.uint64):
+            found = self._longer(found, column)
+        return found.tolist()
 
-    def _edges(self, text: str):
+    def log_probability(self, word: str) -> float:
+        """Natural log of the summed probability of all segmentations."""
+        text = "▁" + word + "▁"  # the second mark closes the word
+        total = deque([0.0], maxlen=self.longest)  # the sums of the last places, newest last
         for end in range(1, len(text) + 1):
-            found = []
-            for start in range(max(0, end - self.longest), end):
-                score = self.scores.get(text[start:end])
+            parts = []
+            for size, before in enumerate(reversed(total), 1):
+                score = self.scores.get(text[end - size : end], self.unknown if size == 1 else None)
                 if score is not None:
-                    found.append((start, score))
-            if not found or found[-1][0] != end - 1:
-                found.append((end - 1, self.unknown))
-            yield end, found
-
-    def forward(self, word: str) -> tuple[list[float], list]:
-        text = "▁" + word + "▁"  # the second mark closes the word
-        total, edges = [0.0], []
-        for end, found in self._edges(text):
-            parts = [total[start] + score for start, score in found]
+                    parts.append(before + score)
             top = max(parts)
-            total.append(top if len(parts) == 1 else top + float(np.log(sum(2.718281828459045 ** (p - top) for p in parts))))
-            edges.append((end, found))
-        return total, edges
-
-    def log_probability(self, word: str) -> float:
-        """Natural log of the summed probability of all segmentations."""
-        return self.forward(word)[0][-1]
-
-    def expected_pieces(self, word: str, counts: Counter) -> None:
-        """Add the expected number of uses of each piece in ``word``."""
-        text = "▁" + word + "▁"
-        total, edges = self.forward(word)
-        share = [0.0] * len(total)
-        share[-1] = 1.0
-        for end, found in reversed(edges):
-            if share[end] > 1e-9:
-                for start, score in found:
-                    part = share[end] * 2.718281828459045 ** (total[start] + score - total[end])
-                    share[start] += part
-                    counts[text[start:end]] += part
-
-
-def fit_pieces(words: DataFrame, scores: dict[str, float], passes: int = PASSES) -> Lattice:
-    """Re-estimate the piece probabilities over every row of ``words`` (word).
-
-    Each distinct word counts once, since pieces are there to write new words.
-    """
-    for _ in range(passes):
-        lattice = Lattice(scores)
-
-        def expected(batches, lattice=lattice):
-            counts = Counter()
-            for batch in batches:
-                for word in batch["word"]:
-                    lattice.expected_pieces(word, counts)
-            known = [(p, c) for p, c in counts.items() if p in lattice.scores]
-            yield pd.DataFrame(known, columns=["piece", "n"])
-
-        found = words.select("word").mapInPandas(expected, "piece string, n double").groupBy("piece").agg(F.sum("n").alias("n"))
-        counts = {r.piece: r.n for r in found.collect()}  # no more rows than the vocabulary has pieces
-        smooth = {piece: counts.get(piece, 0.0) + 0.01 for piece in scores}
-        total = sum(smooth.values())
-        scores = {piece: float(np.log(n / total)) for piece, n in smooth.items()}
-    return Lattice(scores)
+            total.append(top + math.log(sum(math.exp(p - top) for p in parts)))
+        return total[-1]
+
+    def _equally_long(self, words: list[str]) -> np.ndarray:
+        """``log_probability`` of words of one length, a place of all words at a time."""
+        text = np.array([[0x2581, *map(ord, word), 0x2581] for word in words], dtype=np.uint64).T
+        places, n = text.shape
+        sizes = min(self.longest, places)
+        score = np.full((places + 1, sizes, n), -np.inf)  # by the piece's end and size
+        hashes = np.zeros_like(text)
+        for size in range(1, sizes + 1):
+            hashes = self._longer(hashes[: places - size + 1], text[size - 1 :])
+            at = np.nonzero(self.maybe[hashes >> np.uint64(44)])
+            slot = np.minimum(np.searchsorted(self.hashes, hashes[at]), len(self.hashes) - 1)
+            score[at[0] + size, size - 1, at[1]] = np.where(self.hashes[slot] == hashes[at], self.values[slot], -np.inf)
+        single = score[1:, 0]
+        single[np.isneginf(single)] = self.unknown
+        total = np.zeros((places + 1, n))
+        for end in range(1, places + 1):
+            size = min(end, sizes)
+            parts = total[end - size : end][::-1] + score[end, :size]
+            top = parts.max(axis=0)
+            total[end] = top + np.log(np.exp(parts - top).sum(axis=0))
+        return total[-1]
+
+    def log_probabilities(self, words: list[str]) -> np.ndarray:
+        """``log_probability`` of every word."""
+        found, by_length = np.zeros(len(words)), {}
+        for i, word in enumerate(words):
+            by_length.setdefault(len(word), []).append(i)
+        for length, places in by_length.items():
+            for start in range(0, len(places), 2000):
+                some = places[start : start + 2000]
+                these = [words[i] for i in some]
+                found[some] = self._equally_long(these) if length <= LONG else [*map(self.log_probability, these)]
+        return found
 
 
 def _drawn(k: int, score: float) -> float:
@@ -151,12 +155,11 @@ def score_texts(docs: DataFrame, training, vocabulary: str) -> DataFrame:
 
     def counted(batches):
         for batch in batches:
-            seen, learned = Counter(), Counter()
+            counts = Counter()
             for text, training in zip(batch["text"], batch["training"], strict=True):
                 words = words_of(text)
-                (learned if training else seen).update(words)
-            rows = [(w, learned[w]) for w in learned.keys() | seen.keys()]
-            yield pd.DataFrame(rows, columns=["word", "c"])
+                counts.update(words if training else dict.fromkeys(words, 0))
+            yield pd.DataFrame({"word": list(counts), "c": list(counts.values())})
 
     path = new_run_dir(spark, "word-counts")
     docs.select("text", "training").mapInPandas(counted, "word string, c long").groupBy("word").agg(F.sum("c").alias("c")).write.parquet(path)
@@ -166,12 +169,12 @@ def score_texts(docs: DataFrame, training, vocabulary: str) -> DataFrame:
     ).first()
     discount = (once + 0.5) / (once + 2 * twice + 1)
     spelled = discount * v / n if n else 1.0  # the share of words written in pieces
-    lattice = fit_pieces(counts.where(F.col("c") > 0).where(F.col("word") != END), scores)
+    lattice = Lattice(scores)
 
     def valued(batches):
         for batch in batches:
             c = batch["c"].to_numpy()
-            pieces = np.array([lattice.log_probability(w) for w in batch["word"]]) / np.log(10) + np.log10(spelled)
+            pieces = lattice.log_probabilities(batch["word"].tolist()) / np.log(10) + np.log10(spelled)
             whole = np.log10(np.maximum(c - discount, 1e-300) / max(n, 1))
             score = np.where(c > 0, np.logaddexp2(whole / np.log10(2), pieces / np.log10(2)) * np.log10(2), pieces)
             yield batch.assign(base=np.log10((c + 0.1) / (n + 0.1 * (v + 1))), score=score)
@@ -182,28 +185,29 @@ def score_texts(docs: DataFrame, training, vocabulary: str) -> DataFrame:
     frequent = {r.word: (r.base, r.score) for r in table.where((F.col("c") > 0) & (F.col("c") * FREQUENT >= n)).collect()}
 
     def summed(batches):
-        for batch in batches:
+        for batch in (batch[i : i + TEXTS] for batch in batches for i in range(0, len(batch), TEXTS)):
             rows = []
             for doc, text in zip(batch["doc_id"], batch["text"], strict=True):
                 words, known, base, score, rare = Counter(words_of(text)), 0, 0.0, 0.0, []
                 for word, k in words.items():
                     value = frequent.get(word)
                     if value is None:
-                        rare.append({"word": word, "k": k})
+                        rare.append(word)
                     else:
                         known, base, score = known + k, base + k * value[0], score + _drawn(k, value[1])
                 score -= (math.lgamma(URN + words.total()) - math.lgamma(URN)) / math.log(10)
-                rows.append((doc, words.total(), known, base, score, rare))
-            yield pd.DataFrame(rows, columns=["doc_id", "n_tokens", "n_known", "base", "score", "rare"]).astype({"doc_id": "Int64"})
+                rows.append((doc, words.total(), known, base, score, rare, [words[word] for word in rare]))
+            found = pd.DataFrame(rows, columns=["doc_id", "n_tokens", "n_known", "base", "score", "rare", "times"])
+            yield found.astype({"doc_id": "Int64"})
 
     path = new_run_dir(spark, "text-scores")
     docs.select("doc_id", "text").mapInPandas(
-        summed, "doc_id long, n_tokens long, n_known long, base double, score double, rare array<struct<word string, k long>>"
+        summed, "doc_id long, n_tokens long, n_known long, base double, score double, rare array<string>, times array<long>"
     ).withColumn("row", F.monotonically_increasing_id()).write.parquet(path)
     texts = spark.read.parquet(path)
     balls = URN * F.pow(F.lit(10.0), F.col("score"))
     again = F.when(F.col("k") > 1, F.aggregate(F.sequence(F.lit(1), F.col("k") - 1), F.lit(0.0), lambda total, j: total + F.log10(j + balls)))
-    rest = texts.select("row", F.inline("rare")).join(table, "word").groupBy("row").agg(
+    rest = texts.select("row", F.inline(F.arrays_zip("rare", "times")).alias("word", "k")).join(table, "word").groupBy("row").agg(
         F.sum(F.when(F.col("c") > 0, F.col("k")).otherwise(0)).alias("more_known"),
         F.sum(F.col("k") * F.col("base")).alias("more_base"),
         F.sum(math.log10(URN) + F.col("score") + F.coalesce(again, F.lit(0.0))).alias("more_score"),
@@ -212,7 +216,7 @@ def score_texts(docs: DataFrame, training, vocabulary: str) -> DataFrame:
     def with_rest(column, more):
         return F.col(column) + F.coalesce(F.col(more), F.lit(0))
 
-    return texts.drop("rare").join(rest, "row", "left").select(
+    return texts.drop("rare", "times").join(rest, "row", "left").select(
         "doc_id",
         "n_tokens",
         with_rest("n_known", "more_known").alias("n_known"),

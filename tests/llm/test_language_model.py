@@ -6,7 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.llm.language_model import Lattice, score_texts
+from starmart.llm.language_model import Lattice, score_texts, vocabulary_scores
 
 SCHEMA = "doc_id long, text string, score string, word string"
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -25,6 +25,12 @@ def test_sums_all_segmentations():
         assert math.exp(lattice.log_probability(word)) == pytest.approx(_all_ways(f"▁{word}▁", chances))
 
 
+def test_sums_many_words_at_once():
+    lattice = Lattice(vocabulary_scores(VOCABULARY))
+    words = ["the", "", "cat", "zqj", "éa", "🙂", "internationalisation", "a" * 64, "b" * 65, "the"]
+    assert lattice.log_probabilities(words) == pytest.approx([lattice.log_probability(w) for w in words])
+
+
 def test_scores(spark):
     texts = {0: "the cat sat on the mat", 1: "The dog sat", 2: None, 3: "", 4: "x" * 20_000, 5: "the cat", 6: "zqj cat", 7: "the " * 5000}
     docs = spark.createDataFrame([(i, t, "x", "y") for i, t in texts.items()] + [(0, texts[0], "x", "y")], SCHEMA)
