@@ -9,6 +9,7 @@ same commit protocol, on any file system, as every other Spark output.
 from __future__ import annotations
 
 import hashlib
+import zlib
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from starmart.session import new_run_dir
 
 END = "\r\n\r\n"
+SAME_PAYLOAD = "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD_SCHEMA = (
     "record_type string, record_id string, concurrent_to string, refers_to string, target_uri string, "
     "payload_digest string, payload_bytes long, block binary"
@@ -35,7 +37,9 @@ def write_archives(pages: DataFrame, path: str, file_bytes: int = 16 << 20, leas
     """Write request, response or revisit, and metadata records of (page_id, url, html) rows.
 
     Among equal payloads of at least ``least_bytes`` the smallest page_id keeps the
-    payload and the others revisit it. Files hold about ``file_bytes`` of payload.
+    payload and the others revisit it. Files hold about ``file_bytes`` of payload and
+    are compressed with gzip as a whole. A page_id repeated with another payload is a
+    capture of its own under the same record id; its readers can't tell the two apart.
     Null html is an empty payload, a null url leaves its header out, and
     rows without page_id are left out, since no record could name them.
     """
@@ -45,37 +49,41 @@ def write_archives(pages: DataFrame, path: str, file_bytes: int = 16 << 20, leas
         F.coalesce("html", F.lit("")).alias("html"),
     )
     pages = pages.withColumns({"size": F.octet_length("html"), "digest": F.sha2("html", 256)})
-    first = pages.where(F.col("size") >= least_bytes).groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("n"))
-    pages = pages.join(first.where("n > 1").drop("n"), "digest", "left")
-    files = max(1, -(-(pages.agg(F.sum("size")).first()[0] or 0) // file_bytes))
-
-    def name(page):
-        return F.concat(F.lit("<urn:page:"), F.col(page).cast("string"), F.lit(">"))
-
-    revisit = F.col("first") != F.col("page_id")
+    # Only page ids and digests meet by digest, so a payload that many pages share costs little.
+    shared = pages.where(F.col("size") >= least_bytes).select("page_id", "digest")
+    first = shared.groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    revisits = shared.join(first, "digest").where("first != page_id").distinct()
+    files = int(max(1, -(-(pages.agg(F.sum("size")).first()[0] or 0) // file_bytes)))
+    key = ["page_id", "digest"]
+    pages = pages.repartition(files, *key).join(revisits.repartition(files, *key), key, "left")
+
+    def name(page, part=""):
+        return F.concat(F.lit("<urn:page:"), F.col(page).cast("string"), F.lit(f"{part}>"))
+
+    revisit = F.col("first").isNotNull()
     uri = F.concat(F.lit("WARC-Target-URI: "), F.col("url"))
-    date = F.concat(F.lit("WARC-Date: "), F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'"))
+    date = F.concat(F.lit("WARC-Date: "), F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'"))
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "), F.col("size").cast("string"), F.lit(END))
     main = _record(
         F.when(revisit, "revisit").otherwise("response"),
         name("page_id"),
-        [uri, date, F.when(revisit, F.concat(F.lit("WARC-Refers-To: "), name("first"))), F.concat(F.lit("WARC-Payload-Digest: sha256:"), F.col("digest"))],
+        [uri, date, F.when(revisit, F.concat(F.lit(f"{SAME_PAYLOAD}\r\nWARC-Refers-To: "), name("first"))), F.concat(F.lit("WARC-Payload-Digest: sha256:"), F.col("digest"))],
         "application/http;msgtype=response",
         F.when(revisit, http).otherwise(F.concat(http, F.col("html"))),
     )
     beside = [uri, date, F.concat(F.lit("WARC-Concurrent-To: "), name("page_id"))]
     get = F.concat(F.lit("GET "), F.coalesce("url", F.lit("/")), F.lit(f" HTTP/1.1{END}"))
-    request = _record(F.lit("request"), F.concat(name("page_id"), F.lit("#request")), beside, "application/http;msgtype=request", get)
+    request = _record(F.lit("request"), name("page_id", ":request"), beside, "application/http;msgtype=request", get)
     about = F.concat(F.lit("page-id: "), F.col("page_id").cast("string"), F.lit("\r\n"))
-    metadata = _record(F.lit("metadata"), F.concat(name("page_id"), F.lit("#metadata")), beside, "application/warc-fields", about)
-    records = pages.repartition(int(files), "page_id").select(F.explode(F.array(request, main, metadata)).alias("value"))
-    records.write.text(path, lineSep=END)
+    metadata = _record(F.lit("metadata"), name("page_id", ":metadata"), beside, "application/warc-fields", about)
+    records = pages.select(F.explode(F.array(request, main, metadata)).alias("value"))
+    records.write.text(path, lineSep=END, compression="gzip")
 
 
 def _parse(batches):
     for batch in batches:
-        for data in batch["content"]:
-            rows, at = [], 0
+        for content in batch["content"]:
+            data, rows, at = zlib.decompress(content, wbits=31), [], 0
             while at < len(data):
                 stop = data.index(b"\r\n\r\n", at)
                 lines = data[at:stop].decode("utf-8", "replace").split("\r\n")[1:]

@@ -2,7 +2,8 @@
 
 import hashlib
 
-from starmart.llm.warc import archived_pages
+from starmart.llm.warc import archived_pages, read_captures, write_archives
+from starmart.session import new_run_dir
 
 SCHEMA = "page_id long, url string, html string, digest string"
 
@@ -23,3 +24,15 @@ def test_round_trip(spark, tmp_path):
 def test_empty_table(spark, tmp_path):
     spark.createDataFrame([], SCHEMA).write.parquet(str(tmp_path / "pages.parquet"))
     assert archived_pages(spark, str(tmp_path)).collect() == []
+
+
+def test_records_name_each_other_and_repeated_ids_keep_their_payloads(spark):
+    same, path = "same page " * 20, new_run_dir(spark, "test")
+    rows = [(1, "u", same, ""), (2, "u", same, ""), (2, "u", same, ""), (3, None, "a", ""), (3, None, "b" * 200, "")]
+    write_archives(spark.createDataFrame(rows, SCHEMA), path)
+    got = read_captures(spark, path).collect()
+    assert sorted((r.record_id, r.record_type, r.payload_bytes) for r in got) == [
+        ("<urn:page:1>", "response", 200), ("<urn:page:2>", "revisit", 200), ("<urn:page:2>", "revisit", 200),
+        ("<urn:page:3>", "response", 1), ("<urn:page:3>", "response", 200),
+    ]
+    assert {x.record_id for r in got if r.record_id == "<urn:page:1>" for x in r.related} == {"<urn:page:1:metadata>", "<urn:page:1:request>"}
