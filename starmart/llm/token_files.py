@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starmart.llm.tokenizing import encode
+from starmart.llm.tokenizing import encode_groups
 from starmart.session import new_run_dir
 
 BLOCK = 4096
@@ -30,37 +30,43 @@ WIDTHS = 60 // COUNTS  # bits per id
 ESCAPE = 15
 
 
-def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Code unsigned ids as 64-bit words; also returns the first word of each block."""
+def pack(ids: np.ndarray, sizes=None) -> tuple[np.ndarray, np.ndarray]:
+    """Code unsigned ids as 64-bit words; also returns the first word of each block.
+
+    ``sizes`` are the numbers of ids of the documents that ``ids`` holds one after
+    another (default: a single document). Each document begins a block.
+    """
     ids, n = ids.astype(np.uint64), len(ids)
     if not n:
         return np.empty(0, dtype="<u8"), np.empty(0, dtype="<i4")
-    at = np.arange(n)
-    room = np.minimum((at // BLOCK + 1) * BLOCK, n) - at
-    low = ids & np.uint64((1 << 60) - 1)
-    high = ids >> np.uint64(60)
-    selector = np.full(n, len(COUNTS) - 1)
+    ends = np.cumsum([n] if sizes is None else sizes)
+    blocks = np.unique(np.concatenate([np.arange(end - size, end, BLOCK) for end, size in zip(ends, np.diff(ends, prepend=0), strict=True)]))
+    room = np.repeat(np.append(blocks[1:], n), np.diff(np.append(blocks, n))) - np.arange(n)
+    # The narrowest selector for each id, then for ever longer runs from each id on.
+    need = np.searchsorted(np.uint64(1) << WIDTHS.astype(np.uint64), ids, side="right").astype(np.uint8)
+    widest, run, selector = need.copy(), 1, np.full(n, len(COUNTS) - 1, dtype=np.uint8)
     for s in range(len(COUNTS) - 2, -1, -1):
-        wide = np.where(ids >> np.uint64(WIDTHS[s]) > 0, at, n)
-        fits = np.minimum.accumulate(wide[::-1])[::-1] - at
-        selector[(fits >= COUNTS[s]) & (room >= COUNTS[s])] = s
-    place, starts = np.arange(0, n, BLOCK), []
-    ends = np.minimum(place + BLOCK, n)
-    while len(place):  # one word of every block at a time
+        while run < min(COUNTS[s], n):
+            np.maximum(widest[:-run], need[run:], out=widest[:-run])
+            run += 1
+        selector[(widest <= s) & (room >= COUNTS[s])] = s
+    steps, starts, place = COUNTS[selector].tolist(), [], 0
+    while place < n:
         starts.append(place)
-        place = place + COUNTS[selector[place]]
-        place, ends = place[place < ends], ends[place < ends]
-    starts = np.sort(np.concatenate(starts))
-    chosen, escaped = selector[starts], high[starts] > 0
+        place += steps[place]
+    starts = np.array(starts)
+    chosen, escaped = selector[starts], need[starts] == len(COUNTS)
     position = np.cumsum(1 + escaped) - 1
     words = np.zeros(position[-1] + 1, dtype="<u8")
+    low = ids & np.uint64((1 << 60) - 1)
     for s in np.unique(chosen):
         here = chosen == s
-        shifts = (np.arange(COUNTS[s]) * WIDTHS[s]).astype(np.uint64)
-        held = low[starts[here][:, None] + np.arange(COUNTS[s])] << shifts
-        words[position[here]] = np.bitwise_or.reduce(held, axis=1) | np.uint64(int(s) << 60)
-    words[position[escaped] - 1] = high[starts[escaped]] | np.uint64(ESCAPE << 60)
-    first = np.searchsorted(starts, np.arange(0, n, BLOCK))
+        first, held = starts[here], np.full(here.sum(), int(s) << 60, dtype=np.uint64)
+        for i in range(COUNTS[s]):
+            held |= low[first + i] << np.uint64(i * WIDTHS[s])
+        words[position[here]] = held
+    words[position[escaped] - 1] = (ids[starts[escaped]] >> np.uint64(60)) | np.uint64(ESCAPE << 60)
+    first = np.searchsorted(starts, blocks)
     return words, (position[first] - escaped[first]).astype("<i4")
 
 
@@ -88,27 +94,25 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str) -> None:
     """
 
     def coded(batches):
-        for batch in batches:
-            rows = []
-            for doc, ids in zip(batch["doc_id"], encode(batch["text"], tokenizer), strict=True):
-                words, offsets = pack(ids)
-                rows.append((doc, len(ids), offsets.tolist(), words.tobytes()))
-            yield pd.DataFrame(rows, columns=["doc_id", "n_tokens", "offsets", "words"])
-
-    def placed(batches):
         shard, before = TaskContext.get().partitionId(), 0
         for batch in batches:
-            ends = before + batch["n_tokens"].cumsum()
-            yield batch.assign(shard=shard, shard_start=ends - batch["n_tokens"])
-            before = int(ends.iloc[-1]) if len(ends) else before
+            rows, docs = [], iter(batch["doc_id"])
+            for group in encode_groups(batch["text"], tokenizer):
+                sizes = np.array([len(ids) for ids in group])
+                words, blocks = pack(np.concatenate(group), sizes)
+                last = np.cumsum(-(-sizes // BLOCK))
+                edges = np.append(blocks, len(words))
+                for size, first, end in zip(sizes.tolist(), np.append(0, last), last, strict=False):
+                    held = words[edges[first] : edges[end]].tobytes()
+                    rows.append((next(docs), size, (blocks[first:end] - blocks[first]).tolist(), held, shard, before))
+                    before += size
+            yield pd.DataFrame(rows, columns=["doc_id", "n_tokens", "offsets", "words", "shard", "shard_start"])
 
-    spark, schema = docs.sparkSession, "doc_id long, n_tokens long, offsets array<int>, words binary"
-    unordered = new_run_dir(spark, "coded-documents")
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id IS NOT NULL")
-    docs.mapInPandas(coded, schema).write.parquet(unordered)
-    order = ["doc_id", F.xxhash64("words")]
-    ordered = spark.read.parquet(unordered).repartitionByRange(*order).sortWithinPartitions(*order)
-    ordered.mapInPandas(placed, f"{schema}, shard int, shard_start long").write.parquet(path)
+    order = ["doc_id", F.xxhash64("text")]
+    ordered = docs.repartitionByRange(*order).sortWithinPartitions(*order)
+    schema = "doc_id long, n_tokens long, offsets array<int>, words binary, shard int, shard_start long"
+    ordered.mapInPandas(coded, schema).write.parquet(path)
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
@@ -116,7 +120,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     files = spark.read.parquet(path)
     totals = files.groupBy("shard").agg(F.sum("n_tokens").alias("ids"))
     before = F.sum("ids").over(Window.orderBy("shard")) - F.col("ids")  # one row per shard
-    return files.join(totals.select("shard", before.alias("before")), "shard").select(
+    return files.join(F.broadcast(totals.select("shard", before.alias("before"))), "shard").select(
         "doc_id", (F.col("before") + F.col("shard_start")).alias("start"), "n_tokens", "offsets", "words"
     )
 

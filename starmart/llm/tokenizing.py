@@ -1,23 +1,78 @@
-"""Texts to token ids with the tokenizers library, in groups of bounded memory."""
+"""Texts to token ids with the tokenizers library, in groups of bounded memory.
+
+Text is cut where the tokenizers' own rules always cut, and each distinct piece
+is encoded once and remembered. A text's ids are those of its pieces in order.
+"""
 
 from __future__ import annotations
 
 import functools
 import os
+import re
+from array import array
 
 import numpy as np
 
 GROUP_CHARS = 1 << 19  # characters encoded at a time; one longer text makes its own group
+REMEMBERED = 200_000  # pieces kept between groups; beyond that all are forgotten
+LONGEST = 40  # longer pieces are encoded but not remembered between groups
+
+# A run of ASCII letters up to a space or common mark, else all up to the next space, else a space.
+PIECE = re.compile(r" ?[A-Za-z]+(?=[ ,.;:!?\n]|\Z)| ?[^ ]+| ")
+# A space that other white space surrounds: tokenizers may join the run, so such texts stay whole.
+JOINED = re.compile(r"(?:\s|\A) (?:\s|\Z)")
+
+
+class PieceEncoder:
+    """Encodes texts by their distinct pieces, with the same ids as encoding them whole.
+
+    A piece of ASCII letters is a single word to the tokenizer, so it goes straight
+    to its model, in the form that the tokenizer's own rules give to " a" and "A".
+    """
+
+    def __init__(self, path: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark gives each task its core
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.encode_special_tokens = True  # their names inside a text are ordinary text
+        self.model = self.tokenizer.model
+        self.opening = self._form(" a").removesuffix("a")
+        self.lower = self._form("A") == "a"
+        self.known: dict[str, bytes] = {}
 
+    def _form(self, text: str) -> str:
+        normalizer = self.tokenizer.normalizer
+        text = normalizer.normalize_str(text) if normalizer else text
+        return "".join(word for word, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text))
 
-@functools.cache
-def _load(path: str):
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark gives each task its core
-    from tokenizers import Tokenizer
+    def _word(self, piece: str) -> bytes:
+        word = piece.lower() if self.lower else piece
+        if word[0] == " ":
+            word = self.opening + word[1:]
+        return array("I", [token.id for token in self.model.tokenize(word)]).tobytes()
 
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True  # their names inside a text are ordinary text
-    return tokenizer
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as unsigned 32-bit integers."""
+        pieces = [[text] if JOINED.search(text) else PIECE.findall(text) for text in texts]
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        other = []
+        for piece in set().union(*pieces).difference(self.known):
+            if piece.isascii() and piece[piece[0] == " " :].isalpha():
+                self.known[piece] = self._word(piece)
+            else:
+                other.append(piece)
+        found = self.tokenizer.encode_batch_fast(other, add_special_tokens=False)
+        self.known.update(zip(other, (array("I", x.ids).tobytes() for x in found), strict=True))
+        ids = [b"".join(map(self.known.__getitem__, cut)) for cut in pieces]
+        for piece in other:
+            if len(piece) > LONGEST:
+                del self.known[piece]
+        return ids
+
+
+_load = functools.cache(PieceEncoder)
 
 
 def groups(texts):
@@ -33,8 +88,14 @@ def groups(texts):
         yield group
 
 
+def encode_groups(texts, path: str, end_id: int = 0):
+    """Yield lists of the texts' ids, each an unsigned 32-bit array that ends with ``end_id``."""
+    end = array("I", [end_id]).tobytes()
+    for group in groups(texts):
+        yield [np.frombuffer(ids + end, dtype="<u4") for ids in _load(path).encode(group)]
+
+
 def encode(texts, path: str, end_id: int = 0):
     """Yield the ids of each text as an unsigned 32-bit array that ends with ``end_id``."""
-    for group in groups(texts):
-        for found in _load(path).encode_batch_fast(group, add_special_tokens=False):
-            yield np.array([*found.ids, end_id], dtype="<u4")
+    for group in encode_groups(texts, path, end_id):
+        yield from group
