@@ -17,17 +17,19 @@ GROUP_CHARS = 1 << 19  # characters encoded at a time; one longer text makes its
 REMEMBERED = 200_000  # pieces kept between groups; beyond that all are forgotten
 LONGEST = 40  # longer pieces are encoded but not remembered between groups
 
-# A run of ASCII letters up to a space or common mark, else all up to the next space, else a space.
-PIECE = re.compile(r" ?[A-Za-z]+(?=[ ,.;:!?\n]|\Z)| ?[^ ]+| ")
+LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+# A run of Latin letters up to a space or common mark, else all up to the next space, else a space.
+PIECE = re.compile(rf" ?[{LETTERS}]+(?=[ ,.;:!?\n]|\Z)| ?[^ ]+| ")
+WORD = re.compile(f" ?[{LETTERS}]+")
 # A space that other white space surrounds: tokenizers may join the run, so such texts stay whole.
-JOINED = re.compile(r"(?:\s|\A) (?:\s|\Z)")
+JOINED = re.compile(r" (?=\s|\Z)(?<!\S )")
 
 
 class PieceEncoder:
     """Encodes texts by their distinct pieces, with the same ids as encoding them whole.
 
-    A piece of ASCII letters is a single word to the tokenizer, so it goes straight
-    to its model, in the form that the tokenizer's own rules give to " a" and "A".
+    A piece of Latin letters is a single word to the tokenizer, so it goes straight
+    to its model, in the form that the tokenizer's own rules give to each letter.
     """
 
     def __init__(self, path: str):
@@ -37,8 +39,8 @@ class PieceEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their names inside a text are ordinary text
         self.model = self.tokenizer.model
-        self.opening = self._form(" a").removesuffix("a")
-        self.lower = self._form("A") == "a"
+        letters = filter(WORD.fullmatch, map(chr, range(ord("A"), 256)))
+        self.forms = str.maketrans({" ": self._form(" a").removesuffix("a")} | {x: self._form(x) for x in letters})
         self.known: dict[str, bytes] = {}
 
     def _form(self, text: str) -> str:
@@ -47,10 +49,7 @@ class PieceEncoder:
         return "".join(word for word, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text))
 
     def _word(self, piece: str) -> bytes:
-        word = piece.lower() if self.lower else piece
-        if word[0] == " ":
-            word = self.opening + word[1:]
-        return array("I", [token.id for token in self.model.tokenize(word)]).tobytes()
+        return array("I", [token.id for token in self.model.tokenize(piece.translate(self.forms))]).tobytes()
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as unsigned 32-bit integers."""
@@ -59,7 +58,7 @@ class PieceEncoder:
             self.known.clear()
         other = []
         for piece in set().union(*pieces).difference(self.known):
-            if piece.isascii() and piece[piece[0] == " " :].isalpha():
+            if WORD.fullmatch(piece):
                 self.known[piece] = self._word(piece)
             else:
                 other.append(piece)

@@ -9,7 +9,7 @@ from tokenizers import Tokenizer
 
 from starmart.llm.tokenizing import PieceEncoder
 
-PARTS = ["don't", "we'll", "'S", "Word", "a", "é", "é", "ﬁn", "Σ", "12", "x1", ",", ".", "?!", " ", "  ", "\n", "\t", "\r\n", "\x1c", " ", " ", "<|endoftext|>", "東京", "🙂", "_", "İ"]
+PARTS = ["don't", "we'll", "'S", "Word", "Écart", "naïve", "straße", "ÿ", "×", "a", "é", "é", "ﬁn", "Σ", "12", "x1", ",", ".", "?!", " ", "  ", "\n", "\t", "\r\n", "\x1c", " ", " ", "<|endoftext|>", "東京", "🙂", "_", "İ"]
 
 
 @pytest.fixture(scope="module", params=["byte_bpe_50k.json", "word_bpe_49k.json"])
