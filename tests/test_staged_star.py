@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from starmart.plans import staged, staged_reports
 from starmart.plans.staged import StagedStar
@@ -140,3 +142,36 @@ def test_stage_parses_and_splits(spark):
     assert s[7]["sex"] is None and s[7]["sterilization"] is None and s[7]["animal_name"] is None
     assert s[8]["outcome_type"] is None and s[8]["sex"] is None
     assert s[5]["animal_name"] == 'Sir "Tom", Jr' and s[6]["animal_name"] == "Old*Bo*"
+
+
+def _shuffled_columns(df, capsys):
+    """The columns that each shuffle of a plan moves."""
+    df.explain("formatted")
+    plan = capsys.readouterr().out
+    return re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan)
+
+
+@pytest.fixture
+def no_broadcast(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_key_lookups_shuffle_no_descriptions(full_star, spark, capsys, no_broadcast):
+    lines = staged.stage_outcomes(export_lines(spark)).withColumn("outcomesfact_key", F.col("seq"))
+    fact = staged.full_fact(lines, staged.dimension_tables(full_star.store), {})
+    moved = _shuffled_columns(fact, capsys)
+    assert moved and not [m for m in moved if "breed" in m or "animal_name" in m]
+    assert fact.count() == 12
+
+
+def test_members_that_differ_only_in_nulls_or_column_borders_stay_apart(spark):
+    columns = ["animal_id", "animal_name", "breed", "color", "dob", "outcome_subtype"]
+    rows = [("A1", "ab", "c", None, None, ""), ("A1", "a", "bc", None, None, ""), ("A1", "a", None, "bc", None, ""),
+            ("A1", "a", None, "bc", None, None), (None, None, None, None, None, None)]
+    stored = spark.createDataFrame(rows[:2], ", ".join(f"{c} string" for c in columns))
+    batch = spark.createDataFrame(rows + rows, stored.schema)
+    new, n = staged.build_dimension(batch, columns, "key", stored, start=2)
+    assert n == 3 and {tuple(r)[1:] for r in new.collect()} == set(rows[2:])
+    assert sorted(r.key for r in new.collect()) == [3, 4, 5]
