@@ -166,6 +166,14 @@ def test_key_lookups_shuffle_no_descriptions(full_star, spark, capsys, no_broadc
     assert fact.count() == 12
 
 
+def test_single_column_lookups_shuffle_no_fanned_out_rows(full_star, spark, capsys, no_broadcast):
+    lines = staged.stage_outcomes(export_lines(spark))
+    fact = staged.partial_fact(lines, staged.dimension_tables(full_star.store), {})
+    moved = _shuffled_columns(fact, capsys)
+    assert moved and not [m for m in moved if "breed" in m and "seq" in m]
+    assert fact.count() == 19
+
+
 def test_members_that_differ_only_in_nulls_or_column_borders_stay_apart(spark):
     columns = ["animal_id", "animal_name", "breed", "color", "dob", "outcome_subtype"]
     rows = [("A1", "ab", "c", None, None, ""), ("A1", "a", "bc", None, None, ""), ("A1", "a", None, "bc", None, ""),
