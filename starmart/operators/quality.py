@@ -7,18 +7,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.star import new_members
+from starmart.operators.star import DIGEST, new_members, tuple_digest
 
 
 def exact_copies(df: DataFrame, value_cols: Sequence[str], order_col: str = "seq") -> DataFrame:
     """Groups of rows equal in every value column (null equals null), with more than one row.
 
     Columns: first_<order_col> (smallest in the group), copies (rows in the group).
-    Grouping aggregates partially per map task, so a very common line costs one
-    row per task before the shuffle.
+    Rows are grouped by the digest of their values, so a task holds and moves a few
+    bytes per row however long its texts are. Grouping aggregates partially per map task,
+    so a very common line costs one row per task before the shuffle.
     """
     return (
-        df.groupBy(*value_cols)
+        df.select(order_col, *tuple_digest(value_cols))
+        .groupBy(*DIGEST)
         .agg(F.min(order_col).alias(f"first_{order_col}"), F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") > 1)
         .select(f"first_{order_col}", "copies")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -145,3 +146,12 @@ def test_feed_quality_probes(spark):
     )
     new = sorted(r["seq"] for r in day_over_day_new(snaps, "ds", ["v"], ["ds", "seq"]).collect())
     assert new == [3, 4, 5]
+
+
+def test_exact_copies_move_no_texts(spark, capsys):
+    df = spark.createDataFrame([(1, "a", None), (2, None, "a"), (3, "a", None), (4, "a ", None)], "seq long, v string, w string")
+    copies = exact_copies(df, ["v", "w"])
+    assert [tuple(r) for r in copies.collect()] == [(1, 2)]
+    copies.explain("formatted")
+    moved = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
+    assert moved and not [m for m in moved if re.search(r"\b[vw]#", m)]
