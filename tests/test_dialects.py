@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -10,6 +11,7 @@ from starmart.plans import daily, flat
 from starmart.plans.daily import DailyStar
 from starmart.schemas import DISPLAY_HEADERS, RAW_COLUMNS
 from starmart.session import new_run_dir
+from starmart.sources import feeds
 from starmart.sources.feeds import read_csv, write_csv
 from starmart.sources.warehouse import TableStore
 from tests.golden import snapshot_lines
@@ -58,3 +60,13 @@ def test_name_with_line_break_round_trips_with_multiline(spark):
     write_csv(df, root)
     back = {r["animal_id"]: r for r in read_csv(spark, root, multiline=True).collect()}
     assert back["A000001"]["name"] == "Rex\nJunior" and back["A000002"]["name"] == "Mia"
+
+
+def test_long_csv_output_is_split_into_files(spark, monkeypatch):
+    monkeypatch.setattr(feeds, "LINES_PER_FILE", 3)
+    root = new_run_dir(spark, "split-csv")
+    rows = spark.range(10).coalesce(1).selectExpr("concat('two\n', id) AS name")
+    write_csv(rows, root)
+    back = read_csv(spark, root, multiline=True).withColumn("file", F.input_file_name()).collect()
+    assert sorted(r.name for r in back) == [f"two\n{i}" for i in range(10)]
+    assert max(Counter(r.file for r in back).values()) == 3
