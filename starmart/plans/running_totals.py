@@ -1,9 +1,9 @@
 """Running outcome totals kept up to date run by run, with a record of what late events changed.
 
 Two stored tables carry the state: the events counted so far and one row per changed total.
-A run reads its own lines, the stored events from its earliest day on and the totals (a
-row per day and outcome type). It adds rows only for days from its earliest new event
-on; earlier totals stay as they were written.
+A run reads its own lines, the digests of the stored events of the days it serves and the
+totals (a row per day and outcome type). It adds rows only for days from its earliest new
+event on; earlier totals stay as they were written.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.calendar import parse_date, parse_timestamp
-from starmart.operators.star import new_members
+from starmart.operators.star import DIGEST, tuple_digest
 from starmart.plans.history import EVENT_KEY
 from starmart.session import written
 from starmart.sources.feeds import clean_feed
@@ -55,14 +55,15 @@ class RunningTotals:
         edited colours or subtypes and reruns change nothing.
         """
         lines = clean_feed(rows).withColumns({"ts": parse_timestamp("datetime"), "dob": parse_date("date_of_birth")})
-        events = lines.where("ts IS NOT NULL").select(*EVENT_KEY).distinct().withColumn("day", F.to_date("ts"))
+        # Times are tested after the write: a filter would move before the spreading of the lines and parse them there.
+        events = written(lines.select(*EVENT_KEY).distinct(), "served-events").where("ts IS NOT NULL")
+        new = events.select("*", F.to_date("ts").alias("day"), *tuple_digest(EVENT_KEY))
         with self.store.run():
             if self.store.exists(EVENTS):
-                events = written(events, "served-events")
-                first = events.agg(F.min("day")).first()[0]
-                known = self.store.read(EVENTS).where(F.col("day") >= F.lit(first))
-                events = new_members(events, known, EVENT_KEY)
-            new = written(events, "new-events")
+                # One row per served day. Late events may be years old, but the days between are not served.
+                days = F.broadcast(new.select("day").distinct())
+                known = self.store.read(EVENTS).select("day", *DIGEST).join(days, "day", "left_semi")
+                new = written(new.join(known, ["day", *DIGEST], "left_anti").select(new.columns), "new-events")
             self.store.append(EVENTS, new)
             self.store.append(TOTALS, self._changed(new, ds).withColumn("run", F.lit(self.store.version()).cast("long")))
 

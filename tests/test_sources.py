@@ -96,3 +96,20 @@ def test_stream_restart_equals_backfill(spark):
         assert sorted(map(tuple, streamed.table(n).collect()), key=str) == sorted(
             map(tuple, batch.table(n).collect()), key=str
         ), n
+
+
+def test_lines_of_one_date_are_parsed_by_many_tasks(spark):
+    path = new_run_dir(spark, "dated-feed")
+    first = dt.date(2024, 1, 1)
+    lines = spark.range(800).select(
+        F.date_add(F.lit(first), (F.col("id") / 100).cast("int")).alias("ds"),
+        F.col("id").alias("seq"),
+        *[F.lit("x").alias(c) for c in RAW_COLUMNS],
+    )
+    lines.repartitionByRange(8, "ds").write.parquet(path)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        tasks = snapshot_scan(spark, path, first).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(tasks) > 2 and sum(r["count"] for r in tasks) == 100
