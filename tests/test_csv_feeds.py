@@ -1,12 +1,14 @@
 """Headed CSV files whose columns come in any order, and landed run dates."""
 
 import datetime as dt
+import random
 
 import pytest
 
 from starmart.schemas import RAW_COLUMNS
 from starmart.session import new_run_dir
-from starmart.sources.feeds import landed_dates, read_csv_export, read_landed_snapshots
+from starmart.sources.csv_records import judged_lines
+from starmart.sources.feeds import landed_dates, read_csv, read_csv_export, read_landed_snapshots
 
 # Made-up names that a CSV file must bring back exactly.
 NAMES = ["plain", 'say "hi", you', "two\nlines", "back\\slash", " spaced ", "tab\there", "Zoë ½", None]
@@ -51,3 +53,24 @@ def test_only_wanted_run_dates_are_read(spark, tmp_path):
             read_landed_snapshots(spark, str(root), dt.date.fromisoformat(start), end)
     with pytest.raises(ValueError, match="no snapshots"):
         read_landed_snapshots(spark, new_run_dir(spark, "none").rpartition("/")[0])
+
+
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_many_tasks_share_a_file(spark, tmp_path, end):
+    # Made-up fields as they stand in a file, some of them badly quoted.
+    fields = ["plain", '"a, b"', '"two\nlines"', '"\n\n"', '"x"",\n""y"', '5" tail', '"shut" late', 'a "b, c" d', '"""\n"""', '""', ""]
+    draw = random.Random(7)
+    lines = [",".join(draw.choice(fields) for _ in range(12)) for _ in range(80)]
+    (tmp_path / "a.csv").write_text(end.join([",".join(RAW_COLUMNS), "", *lines]) + end, encoding="utf-8", newline="")
+    path = str(tmp_path / "a.csv")
+    whole = [tuple(r) for r in read_csv(spark, path, multiline=True).select(*RAW_COLUMNS).collect()]
+    kept = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    try:
+        for k in kept:
+            spark.conf.set(k, "600")
+        shared = read_csv_export(spark, [path]).orderBy("seq").collect()
+        assert judged_lines(spark, [path]).select("block").distinct().count() > 5
+    finally:
+        for k, v in kept.items():
+            spark.conf.set(k, v)
+    assert [tuple(r)[1:] for r in shared] == whole
