@@ -7,7 +7,8 @@ spans several components, its members are linked to the plainest one, which has
 the fewest shingles of its own: of many edited copies of a text, it is the one that most
 others resemble. Pairs that are still apart are compared inside the join by signatures and
 maps of their shingles; few are left to leave it.
-Every link is confirmed on full shingle sets.
+Every link is confirmed on full shingle sets. Those are made and stored once, for the documents
+that share a band with another, so texts are not moved again for every comparison.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.session import freeze, new_run_dir
+from starmart.session import written
 
 WORDS = 5
 BANDS, ROWS = 32, 4  # a pair at similarity 0.75 misses every band once in 190,000 times
@@ -108,15 +109,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     Alternates large-star and small-star until the links no longer change. Both
     only aggregate and join, so no node's neighbours are gathered in one place.
     """
-    links = freeze(links.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).where("u <> v").distinct())
+    links = links.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).where("u <> v").distinct()
+    links = written(links, "links")
     before = None
     while True:
         both = links.union(links.select("v", "u"))
         least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-        large = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        large = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
         least = large.groupBy("u").agg(F.min("v").alias("m"))
         small = large.join(least, "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        links = freeze(small.union(least).distinct())
+        links = written(small.union(least).distinct(), "links")
         now = links.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first()
         if now == before:
             return links.select(F.col("u").alias("node"), F.col("v").alias("component")).union(
@@ -163,14 +165,8 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     alone. Rows without doc_id are left out, since no result could name them;
     rows repeated under one doc_id are each returned. Other columns are ignored.
     """
-    spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id IS NOT NULL")
 
-    def written(rows: DataFrame, name: str) -> DataFrame:
-        path = new_run_dir(spark, name)
-        rows.write.parquet(path)
-        return spark.read.parquet(path)
-
     schema = "doc_id long, n_shingles long, content binary, bands array<long>, bits array<long>"
     sketches = written(docs.mapInPandas(_sketch, schema), "sketches")
     same = [F.first(c).alias(c) for c in ("n_shingles", "bands", "bits")]  # equal wherever the content is
@@ -181,15 +177,18 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     shared = buckets.groupBy("key").agg(F.min("doc_id").alias("v"), F.count("*").alias("n")).where("n > 1").drop("n")
     buckets = written(buckets.join(shared, "key"), "shared-bands")
 
-    def sets_of(named: DataFrame) -> DataFrame:
-        return docs.join(named, "doc_id", "left_semi").mapInPandas(_sets, "doc_id long, found binary")
+    # Every pair compared below shares a band. The few ids are stored first: with their size known,
+    # Spark sends them to the texts instead of shuffling the texts.
+    sharing = written(buckets.select("doc_id").distinct(), "sharing")
+    sets = written(docs.join(sharing, "doc_id", "left_semi").mapInPandas(_sets, "doc_id long, found binary"), "sets")
 
     def confirmed(pairs: DataFrame) -> DataFrame:
-        pairs = freeze(pairs.distinct())
-        sets = sets_of(pairs.select(F.explode(F.array("u", "v")).alias("doc_id")).distinct())
+        pairs = written(pairs.distinct(), "pairs")
         for end in ("u", "v"):
-            pairs = pairs.join(sets.select(F.col("doc_id").alias(end), F.col("found").alias(f"found_{end}")), end)
-        return freeze(pairs.mapInPandas(_confirm(percent), "u long, v long").distinct())
+            ends = written(pairs.select(F.col(end).alias("doc_id")).distinct(), "ends")
+            found = sets.join(ends, "doc_id", "left_semi")
+            pairs = pairs.join(found.select(F.col("doc_id").alias(end), F.col("found").alias(f"found_{end}")), end)
+        return written(pairs.mapInPandas(_confirm(percent), "u long, v long").distinct(), "confirmed")
 
     def linked(pairs: DataFrame, signatures: DataFrame) -> DataFrame:
         """Confirmed links among the pairs (u, v)."""
@@ -197,9 +196,8 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
         pairs = pairs.join(signatures.alias("y"), F.col("v") == F.col("y.doc_id"))
         return confirmed(pairs.where(_may_link(percent)).select("u", "v"))
 
-    def apart(links: DataFrame) -> DataFrame:
+    def apart(nodes: DataFrame) -> DataFrame:
         """Members of the bands that still span several components, with theirs."""
-        nodes = connected_components(links)
         placed = buckets.join(nodes, F.col("doc_id") == F.col("node"), "left").select(
             "key", "doc_id", F.coalesce("component", "doc_id").alias("component")
         )
@@ -208,23 +206,25 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
 
     links = linked(buckets.where("doc_id <> v").select(F.col("doc_id").alias("u"), "v").distinct(), signatures)
 
-    rest = written(apart(links), "apart")
-    sets = written(sets_of(rest.select("doc_id").distinct()), "sets-apart")
-    own = sets.mapInPandas(_hashes, "doc_id long, hash long")
+    nodes = connected_components(links)
+    rest = written(apart(nodes), "apart")
+    others = sets.join(written(rest.select("doc_id").distinct(), "ends"), "doc_id", "left_semi")
+    own = others.mapInPandas(_hashes, "doc_id long, hash long")
     own = own.groupBy("hash").agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last")).where("doc_id = last")
     own = own.groupBy("doc_id").agg(F.count("*").alias("own"))
-    maps = sets.mapInPandas(_maps, "doc_id long, filled long, " + ", ".join(f"{m} long" for m in MAP)).dropDuplicates(["doc_id"])
+    maps = others.mapInPandas(_maps, "doc_id long, filled long, " + ", ".join(f"{m} long" for m in MAP)).dropDuplicates(["doc_id"])
     signatures = signatures.join(maps, "doc_id").join(own, "doc_id", "left")
     signatures = written(signatures.withColumn("own", F.coalesce("own", F.lit(0))), "shingle-maps")
     plainest = F.min_by(F.struct("doc_id", "component"), F.struct(F.col("own") / F.col("n_shingles"), "doc_id"))
     rest = rest.join(signatures.select("doc_id", "own", "n_shingles"), "doc_id")
     centres = rest.groupBy("key").agg(plainest.alias("centre"))
     pairs = rest.join(centres, "key").where("component <> centre.component")
-    links = links.union(linked(pairs.select(F.col("doc_id").alias("u"), F.col("centre.doc_id").alias("v")).distinct(), signatures))
+    links = linked(pairs.select(F.col("doc_id").alias("u"), F.col("centre.doc_id").alias("v")).distinct(), signatures)
+    nodes = connected_components(nodes.toDF("u", "v").union(links))
 
     # Two rows are compared in the first band that they share.
     earlier = F.slice("bands", 1, (F.array_position("bands", F.col("key")) - 1).cast("int"))
-    rest = apart(links).join(signatures, "doc_id").withColumn("earlier", earlier).drop("bands")
+    rest = apart(nodes).join(signatures, "doc_id").withColumn("earlier", earlier).drop("bands")
     across = (
         (F.col("x.key") == F.col("y.key"))
         & (F.col("x.doc_id") > F.col("y.doc_id"))
@@ -234,7 +234,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
         & ~F.arrays_overlap("x.earlier", "y.earlier")
     )
     more = rest.alias("x").join(rest.alias("y"), across).select(F.col("x.doc_id").alias("u"), F.col("y.doc_id").alias("v"))
-    nodes = connected_components(links.union(confirmed(more)))
+    nodes = connected_components(nodes.toDF("u", "v").union(confirmed(more)))
 
     groups = classes.join(nodes, F.col("doc_id") == F.col("node"), "left").select(
         "content", F.coalesce("component", "doc_id").alias("component_id")

@@ -42,3 +42,17 @@ def test_equals_all_pairs(spark):
 
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_texts_are_read_twice_at_most(spark):
+    base = [f"w{i}" for i in range(60)]
+    rows = [(i, " ".join([*base[: 60 - i % 7], f"e{i}"]), "x") for i in range(40)]
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    near_duplicates(spark.createDataFrame(rows, SCHEMA).mapInPandas(counted, SCHEMA)).collect()
+    assert read.value <= 2 * len(rows)
